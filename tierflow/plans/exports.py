@@ -97,3 +97,14 @@ def incremental_landing_ingest(spark: SparkSession, tables: str) -> DataFrame:
     ingest_new_files(spark, lines, f"{work}/bronze", f"{work}/ledger")
     ingest_new_files(spark, lines, f"{work}/bronze", f"{work}/ledger")
     return spark.read.parquet(f"{work}/bronze").select(*BIO_COLUMNS)
+
+
+def landing_line_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Check landing records; write the failing ones, with their text, to a quarantine table."""
+    from tierflow.sources.landing import validate_records
+
+    records = assemble_records(read_table(spark, tables, "bio_landing_lines"))
+    failing = validate_records(records).join(records, ["file", "line_no"], "left")
+    path = fresh_dir(spark, "landing_quarantine")
+    failing.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("file", "line_no", "reason")

@@ -192,6 +192,16 @@ def age_at_edition(spark: SparkSession, tables: str) -> DataFrame:
     return parse.age_at_edition(_results(spark, tables), _bio(spark, tables), _games(spark, tables))
 
 
+def silver_bio_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed athlete dimension written as a table: sex code, measures as numbers, birth year."""
+    from tierflow.operators.typed import typed_athletes
+    from tierflow.workspace import fresh_dir
+
+    path = fresh_dir(spark, "typed_bio")
+    typed_athletes(_bio(spark, tables)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def capped_sample(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """At most n rows of the results table, in no particular order (the loader's capped read)."""
     return _results(spark, tables).limit(n)

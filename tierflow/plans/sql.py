@@ -274,3 +274,14 @@ LATE_RECORD_REPORT = (
     'SELECT "partition", "offset", timestamp, (epoch_us(prev) - epoch_us(timestamp)) / 1e6 AS lateness_seconds '
     "FROM t WHERE timestamp < prev"
 )
+
+CLEAN_TEXT_COLUMNS = SILVER_BIO.replace("SELECT DISTINCT", "SELECT", 1)
+
+DEDUP_REPORT = (
+    "WITH c AS (SELECT 'athlete_bio' AS table_name, (SELECT count(*) FROM athlete_bio) AS rows_before, "
+    f"(SELECT count(*) FROM ({SILVER_BIO})) AS rows_after UNION ALL "
+    "SELECT 'athlete_event_results', (SELECT count(*) FROM athlete_event_results), "
+    f"(SELECT count(*) FROM ({SILVER_RESULTS}))) "
+    "SELECT table_name, rows_before, rows_after, rows_before - rows_after AS removed, "
+    "CASE WHEN rows_before > 0 THEN 100.0 * (rows_before - rows_after) / rows_before END AS percent_removed FROM c"
+)
