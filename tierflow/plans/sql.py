@@ -285,3 +285,9 @@ DEDUP_REPORT = (
     "SELECT table_name, rows_before, rows_after, rows_before - rows_after AS removed, "
     "CASE WHEN rows_before > 0 THEN 100.0 * (rows_before - rows_after) / rows_before END AS percent_removed FROM c"
 )
+
+SILVER_TO_GOLD_AVG_STATS = (
+    f"WITH {_KEPT} SELECT r.sport, r.medal, k.sex, r.country_noc, avg(k.height) AS avg_height, "
+    f"avg(k.weight) AS avg_weight FROM ({SILVER_RESULTS}) r JOIN kept k ON r.athlete_id = k.athlete_id "
+    "GROUP BY ALL"
+)
