@@ -9,6 +9,19 @@ from pyspark.sql.types import StringType
 from tierflow.functions.text import clean_text
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan gives fewer partitions.
+
+    Large inputs come in many files and row groups and are left as they are;
+    a small input held in one row group would otherwise run CPU-heavy text
+    work in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def text_columns(df: DataFrame) -> list[str]:
     """Names of the columns whose type is text (``StringType``)."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.clean import clean_text_columns, dedup, dedup_report
+from tierflow.operators.clean import clean_text_columns, dedup, dedup_report, spread
 from tierflow.operators.enrich import average_by_group, kept_athletes
 from tierflow.sources.landing import landing_bio
 from tierflow.sources.tables import read_table, write_table
@@ -77,7 +77,7 @@ def bronze_to_silver_table(bronze: DataFrame, silver_dir: str, name: str, metric
     """Clean every text column, drop rows identical after cleaning, write silver ``name``."""
     before = Observation(f"before_{name}")
     counted = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
-    silver = dedup(clean_text_columns(counted))
+    silver = dedup(clean_text_columns(spread(counted)))
     out = _write_counted(silver, silver_dir, name, "silver", metrics)
     metrics.dedup.append((name, int(before.get["rows"]), metrics.written[-1][2]))
     return out

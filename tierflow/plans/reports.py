@@ -293,6 +293,7 @@ def body_type_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFram
 def medal_probability_model(spark: SparkSession, tables: str) -> DataFrame:
     """Medal probability of every entry from height, weight, sex and sport."""
     from tierflow.operators.models import medal_probability
+    from tierflow.workspace import fresh_dir
 
-    scores, _ = medal_probability(_results(spark, tables), _silver_kept(spark, tables))
+    scores, _ = medal_probability(_results(spark, tables), _silver_kept(spark, tables), fresh_dir(spark, "medal_model"))
     return scores
