@@ -160,3 +160,30 @@ def test_capped_sample_is_a_sub_multiset(spark, sf001):
     table = Counter(tuple(r) for r in read_table(spark, sf001, "athlete_event_results").collect())
     got = Counter(tuple(r) for r in reports.capped_sample(spark, sf001, 100).collect())
     assert sum(got.values()) == 100 and not (got - table)
+
+
+def test_possible_duplicates_brute_force(spark, sf001):
+    import unicodedata
+
+    from tests.test_parsed_fields import py_birth
+
+    keys = set()
+    for r in read_table(spark, sf001, "athlete_bio").collect():
+        if r.athlete_id is None or r.name is None or r.country_noc is None:
+            continue
+        name = " ".join(unicodedata.normalize("NFKC", r.name).casefold().split())
+        year = py_birth(r.born)[1]
+        code = r.country_noc.strip(" ").upper()
+        if name and year is not None:
+            keys.add((r.athlete_id, (name, year, code)))
+    by_key = defaultdict(set)
+    for i, k in keys:
+        by_key[k].add(i)
+    exp = {}
+    for k, ids in by_key.items():
+        for a in ids:
+            for b in ids:
+                if a < b:
+                    exp[(a, b)] = min(exp.get((a, b), k), k)
+    got = {(r.id_a, r.id_b): (r.name_key, r.birth_year, r.country_noc) for r in reports.bio_possible_duplicates(spark, sf001).collect()}
+    assert got == exp

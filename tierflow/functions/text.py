@@ -37,3 +37,24 @@ def collapse_blanks(c: Column) -> Column:
 def fold_name(c: Column) -> Column:
     """Name comparison key: case folded, no-break spaces as blanks, runs collapsed, trimmed."""
     return collapse_blanks(F.lower(F.regexp_replace(c, "\u00a0", " ")))
+
+
+def _nfkc_fold(names):
+    import unicodedata
+
+    return names.map(
+        lambda s: None if s is None else " ".join(unicodedata.normalize("NFKC", s).casefold().split()),
+        na_action="ignore",
+    )
+
+
+def name_key(c: Column) -> Column:
+    """Person-matching name key: Unicode NFKC, full case folding, white-space runs to one blank, trimmed.
+
+    Accents, apostrophes and hyphens are kept. Spark SQL has no NFKC or full
+    case folding, so this runs as an Arrow-batched pandas UDF.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    fold = pandas_udf(_nfkc_fold, "string")
+    return fold(c)

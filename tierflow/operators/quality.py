@@ -143,3 +143,34 @@ def topic_offset_gaps(topic: DataFrame) -> DataFrame:
         (F.col("last_offset") - F.col("first_offset") + 1 - F.col("_distinct")).alias("missing"),
         (F.col("records") - F.col("_distinct")).alias("repeated"),
     )
+
+
+def possible_duplicates(bio: DataFrame) -> DataFrame:
+    """Pairs of different athlete ids sharing name key, birth year and country code.
+
+    Each pair is listed once (``id_a < id_b``) with the least shared key. The
+    self-join runs on distinct (id, key) rows, so repeated records add nothing.
+    """
+    from tierflow.functions.birth import parse_birth
+    from tierflow.functions.text import name_key
+
+    keys = bio.select(
+        "athlete_id",
+        name_key(F.col("name")).alias("name_key"),
+        parse_birth(F.col("born"))["birth_year"].alias("birth_year"),
+        F.upper(F.trim("country_noc")).alias("country_noc"),
+    ).filter(
+        F.col("athlete_id").isNotNull() & F.col("name_key").isNotNull() & (F.col("name_key") != "")
+        & F.col("birth_year").isNotNull() & F.col("country_noc").isNotNull()
+    ).distinct()
+    a = keys.alias("a")
+    b = keys.alias("b")
+    same = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ("name_key", "birth_year", "country_noc")]
+    pairs = a.join(b, same[0] & same[1] & same[2] & (F.col("a.athlete_id") < F.col("b.athlete_id")))
+    first = pairs.groupBy(F.col("a.athlete_id").alias("id_a"), F.col("b.athlete_id").alias("id_b")).agg(
+        F.min(F.struct("a.name_key", "a.birth_year", "a.country_noc")).alias("k")
+    )
+    return first.select(
+        "id_a", "id_b", F.col("k.name_key").alias("name_key"),
+        F.col("k.birth_year").alias("birth_year"), F.col("k.country_noc").alias("country_noc"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators import medals, parse, quality, stats
-from tierflow.operators.clean import clean_text_columns, dedup
+from tierflow.operators.clean import clean_text_columns, dedup, spread
 from tierflow.operators.enrich import athlete_sport_pairs, kept_athletes
 from tierflow.sources.tables import read_table
 
@@ -152,6 +152,11 @@ def bio_conflicting_reissues(spark: SparkSession, tables: str) -> DataFrame:
     return quality.conflicting_reissues(_bio(spark, tables))
 
 
+def bio_possible_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of athlete ids whose records share normalised name, birth year and country."""
+    return quality.possible_duplicates(_bio(spark, tables))
+
+
 def measure_parse_disagreement(spark: SparkSession, tables: str) -> DataFrame:
     """Athlete rows judged differently by the strict and the leading-digit number rules."""
     from tierflow.functions.measures import is_usable, parse_leading, parse_strict
@@ -217,12 +222,12 @@ def clean_text_columns_bio(spark: SparkSession, tables: str) -> DataFrame:
 
 def _silver_kept(spark: SparkSession, tables: str) -> DataFrame:
     """Kept rows (leading-digit measures above 0) of the silver athlete table."""
-    silver_bio = dedup(clean_text_columns(_bio(spark, tables)))
+    silver_bio = dedup(clean_text_columns(spread(_bio(spark, tables))))
     return kept_athletes(silver_bio, "leading")
 
 
 def _silver_results(spark: SparkSession, tables: str) -> DataFrame:
-    return dedup(clean_text_columns(_results(spark, tables)))
+    return dedup(clean_text_columns(spread(_results(spark, tables))))
 
 
 def _pairs(spark: SparkSession, tables: str) -> DataFrame:
