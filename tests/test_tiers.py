@@ -1,4 +1,4 @@
-"""Bronze, silver and gold tiers against reference SQL and brute-force parsing."""
+"""Bronze, silver and gold tiers against expected-result SQL and brute-force parsing."""
 
 from __future__ import annotations
 

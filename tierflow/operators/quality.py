@@ -1,4 +1,4 @@
-"""Data quality checks: conformance to reference tables, orphans, conflicts, mismatches."""
+"""Data quality checks: conformance to code lists (games, country codes), orphans, conflicts, mismatches."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the reports whose result SQL can state.
 
 Each constant computes the same rows as the job of the same name over views
 named after the tables. The tests run them with DuckDB and compare.
