@@ -187,3 +187,9 @@ def test_possible_duplicates_brute_force(spark, sf001):
                     exp[(a, b)] = min(exp.get((a, b), k), k)
     got = {(r.id_a, r.id_b): (r.name_key, r.birth_year, r.country_noc) for r in reports.bio_possible_duplicates(spark, sf001).collect()}
     assert got == exp
+    # every id of a pair appears in the group form under the pair's keys
+    groups = [tuple(r) for r in reports.bio_duplicate_groups(spark, sf001).collect()]
+    exp_groups = sorted(
+        (i, *k, min(ids), len(ids)) for k, ids in by_key.items() if len(ids) >= 2 for i in ids
+    )
+    assert sorted(groups) == exp_groups

@@ -145,16 +145,16 @@ def topic_offset_gaps(topic: DataFrame) -> DataFrame:
     )
 
 
-def possible_duplicates(bio: DataFrame) -> DataFrame:
-    """Pairs of different athlete ids sharing name key, birth year and country code.
+def duplicate_candidates(bio: DataFrame) -> DataFrame:
+    """Distinct ``athlete_id, name_key, birth_year, country_noc`` of records that can match.
 
-    Each pair is listed once (``id_a < id_b``) with the least shared key. The
-    self-join runs on distinct (id, key) rows, so repeated records add nothing.
+    A record is a candidate when its normalised name is non-empty and its
+    birth year and trimmed upper-case country code are both known.
     """
     from tierflow.functions.birth import parse_birth
     from tierflow.functions.text import name_key
 
-    keys = bio.select(
+    return bio.select(
         "athlete_id",
         name_key(F.col("name")).alias("name_key"),
         parse_birth(F.col("born"))["birth_year"].alias("birth_year"),
@@ -163,6 +163,18 @@ def possible_duplicates(bio: DataFrame) -> DataFrame:
         F.col("athlete_id").isNotNull() & F.col("name_key").isNotNull() & (F.col("name_key") != "")
         & F.col("birth_year").isNotNull() & F.col("country_noc").isNotNull()
     ).distinct()
+
+
+def possible_duplicates(bio: DataFrame) -> DataFrame:
+    """Pairs of different athlete ids sharing name key, birth year and country code.
+
+    Each pair is listed once (``id_a < id_b``) with the least shared key. The
+    self-join runs on distinct (id, key) rows, so repeated records add nothing.
+    The output itself holds every pair of a key group, so a group of m ids
+    yields m(m-1)/2 rows; ``duplicate_groups`` gives the same matches in a form
+    that grows linearly with the records.
+    """
+    keys = duplicate_candidates(bio)
     a = keys.alias("a")
     b = keys.alias("b")
     same = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ("name_key", "birth_year", "country_noc")]
@@ -174,3 +186,22 @@ def possible_duplicates(bio: DataFrame) -> DataFrame:
         "id_a", "id_b", F.col("k.name_key").alias("name_key"),
         F.col("k.birth_year").alias("birth_year"), F.col("k.country_noc").alias("country_noc"),
     )
+
+
+def duplicate_groups(bio: DataFrame) -> DataFrame:
+    """Every athlete id in a key group of two or more ids, with the group's least id and size.
+
+    One row per (athlete_id, key) of ``duplicate_candidates`` whose key is
+    shared by another id: ``athlete_id, name_key, birth_year, country_noc,
+    group_first_id, group_size``. Groups are summarised by a grouped
+    aggregation (partial per task, one row per key) and joined back, so a key
+    held by a third of all records costs a skewed join, never a pair list.
+    """
+    keys = duplicate_candidates(bio)
+    key = ["name_key", "birth_year", "country_noc"]
+    groups = keys.groupBy(*key).agg(
+        F.min("athlete_id").alias("group_first_id"), F.count(F.lit(1)).alias("group_size")
+    ).filter(F.col("group_size") >= 2)
+    return keys.join(groups, key).select(
+        "athlete_id", *key, "group_first_id", "group_size"
+    )

@@ -157,6 +157,15 @@ def bio_possible_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return quality.possible_duplicates(_bio(spark, tables))
 
 
+def bio_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Athlete ids sharing normalised name, birth year and country with another id, by group.
+
+    The same matches as the pair report, one row per id and key with the
+    group's least id and size, so the output stays linear in the records.
+    """
+    return quality.duplicate_groups(_bio(spark, tables))
+
+
 def measure_parse_disagreement(spark: SparkSession, tables: str) -> DataFrame:
     """Athlete rows judged differently by the strict and the leading-digit number rules."""
     from tierflow.functions.measures import is_usable, parse_leading, parse_strict
