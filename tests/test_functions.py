@@ -11,7 +11,7 @@ from tierflow.functions.birth import parse_birth
 from tierflow.functions.measures import parse_leading, parse_strict
 from tierflow.functions.medals import medal_key
 from tierflow.functions.records import decode_value, is_json_object
-from tierflow.functions.text import clean_text, fold_name
+from tierflow.functions.text import KEEP_CLASS, WHITESPACE_RUN, clean_text, fold_name
 
 CLEAN_CASES = [
     ("  a  b ", "a b"),
@@ -50,6 +50,30 @@ def test_clean_text_is_idempotent_without_deletion_leftovers(spark):
             assert a == a.strip(" ") and a.isascii()
 
 
+def _clean_by_definition(c):
+    # collapse, then delete with the defining class, then trim
+    return F.trim(F.regexp_replace(F.regexp_replace(c, WHITESPACE_RUN, " "), KEEP_CLASS, ""))
+
+
+def test_clean_text_equals_its_definition_on_edge_characters(spark):
+    edges = ["\t", "\n", "\r", "\f", "\u000b", "\u00a0", "\u2003", "\u3000", "\u001c", "\u0085", "-", "\\", "]", "^", "[", "é", "ß", "😀"]
+    values = [f"{a}x{b}y {a}{b}" for a in edges for b in edges] + [c for c, _ in CLEAN_CASES]
+    assert _one(spark, values, clean_text) == _one(spark, values, _clean_by_definition)
+
+
+def test_clean_text_equals_its_definition_on_tables(spark, sf001, odd):
+    from tierflow.operators.clean import text_columns
+    from tierflow.sources.tables import read_table
+
+    for folder in (sf001, odd):
+        for name in ("athlete_bio", "athlete_event_results"):
+            df = read_table(spark, folder, name)
+            cols = text_columns(df)
+            fast = df.select(*[clean_text(F.col(c)).alias(c) for c in cols])
+            slow = df.select(*[_clean_by_definition(F.col(c)).alias(c) for c in cols])
+            assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
 NUMBER_CASES = [
     # text, strict, leading
     ("180", 180.0, 180.0),

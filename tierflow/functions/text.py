@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # only, so every non-ASCII letter and the no-break space are deleted.
 KEEP_CLASS = r"[^\w\s\-.,()]"
 
+# The same deletion for text whose white-space runs are already one blank: the
+# blank is the only white space left, so it stands in for \s. Java matches this
+# class several times faster than KEEP_CLASS, and the result is the same.
+KEEP_CLASS_COLLAPSED = r"[^\w .,()-]"
+
 # A run of white space: blank, tab, line feed, carriage return, form feed and
 # vertical tab (Java's \s).
 WHITESPACE_RUN = r"\s+"
@@ -24,7 +29,7 @@ def clean_text(c: Column) -> Column:
     null, and a value left empty is ``''``.
     """
     collapsed = F.regexp_replace(c, WHITESPACE_RUN, " ")
-    kept = F.regexp_replace(collapsed, KEEP_CLASS, "")
+    kept = F.regexp_replace(collapsed, KEEP_CLASS_COLLAPSED, "")
     # only blanks are left as white space, so trimming blanks removes the edges
     return F.trim(kept)
 
