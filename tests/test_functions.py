@@ -11,7 +11,7 @@ from tierflow.functions.birth import parse_birth
 from tierflow.functions.measures import parse_leading, parse_strict
 from tierflow.functions.medals import medal_key
 from tierflow.functions.records import decode_value, is_json_object
-from tierflow.functions.text import KEEP_CLASS, WHITESPACE_RUN, clean_text, fold_name
+from tierflow.functions.text import KEEP_CLASS, WHITESPACE_RUN, clean_text, collapse_blanks, fold_name
 
 CLEAN_CASES = [
     ("  a  b ", "a b"),
@@ -59,6 +59,8 @@ def test_clean_text_equals_its_definition_on_edge_characters(spark):
     edges = ["\t", "\n", "\r", "\f", "\u000b", "\u00a0", "\u2003", "\u3000", "\u001c", "\u0085", "-", "\\", "]", "^", "[", "é", "ß", "😀"]
     values = [f"{a}x{b}y {a}{b}" for a in edges for b in edges] + [c for c, _ in CLEAN_CASES]
     assert _one(spark, values, clean_text) == _one(spark, values, _clean_by_definition)
+    by_definition = _one(spark, values, lambda c: F.trim(F.regexp_replace(c, WHITESPACE_RUN, " ")))
+    assert _one(spark, values, collapse_blanks) == by_definition
 
 
 def test_clean_text_equals_its_definition_on_tables(spark, sf001, odd):

@@ -19,6 +19,12 @@ KEEP_CLASS_COLLAPSED = r"[^\w .,()-]"
 # vertical tab (Java's \s).
 WHITESPACE_RUN = r"\s+"
 
+# The white-space runs whose replacement by one blank changes the text: runs of
+# two or more, and a single white-space character other than the blank. A lone
+# blank is left alone, so the result equals replacing every WHITESPACE_RUN, at
+# about half the cost.
+WHITESPACE_TO_BLANK = r"\s{2,}|[^\S ]"
+
 
 def clean_text(c: Column) -> Column:
     """Silver text clean.
@@ -28,7 +34,7 @@ def clean_text(c: Column) -> Column:
     collapsed before the deletion, so ``'a & b'`` gives ``'a  b'``. Null stays
     null, and a value left empty is ``''``.
     """
-    collapsed = F.regexp_replace(c, WHITESPACE_RUN, " ")
+    collapsed = F.regexp_replace(c, WHITESPACE_TO_BLANK, " ")
     kept = F.regexp_replace(collapsed, KEEP_CLASS_COLLAPSED, "")
     # only blanks are left as white space, so trimming blanks removes the edges
     return F.trim(kept)
@@ -36,7 +42,7 @@ def clean_text(c: Column) -> Column:
 
 def collapse_blanks(c: Column) -> Column:
     """White-space runs to one blank, then trim; letters and case are kept."""
-    return F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
+    return F.trim(F.regexp_replace(c, WHITESPACE_TO_BLANK, " "))
 
 
 def fold_name(c: Column) -> Column:
