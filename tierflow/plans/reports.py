@@ -236,7 +236,16 @@ def _silver_kept(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _silver_results(spark: SparkSession, tables: str) -> DataFrame:
-    return dedup(clean_text_columns(spread(_results(spark, tables))))
+    """The silver results rows, as the reports read them.
+
+    Results rows equal in result_id are copies, and cleaning keeps copies
+    equal, so the silver full-row dedup is one row per result_id. Taking that
+    row before the clean lets the scan read, and the clean touch, only the
+    columns a report uses; the partial aggregation collapses a hot group of
+    copies inside each task before the shuffle, and the shuffle spreads the
+    rows for the clean.
+    """
+    return clean_text_columns(_results(spark, tables).dropDuplicates(["result_id"]))
 
 
 def _pairs(spark: SparkSession, tables: str) -> DataFrame:
