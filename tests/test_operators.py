@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators.topn import top_n_with_ties
@@ -11,8 +12,12 @@ from tierflow.plans import reports, topics
 from tierflow.sources.tables import read_table
 
 
-def test_components_match_union_find(spark, sf001):
-    rows = read_table(spark, sf001, "athlete_event_results").filter(
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, scale):
+    from tests.conftest import data_dir
+
+    folder = data_dir(scale)
+    rows = read_table(spark, folder, "athlete_event_results").filter(
         F.col("isTeamSport") & F.col("athlete_id").isNotNull()
     ).select("athlete_id", "edition_id", "event", "country_noc").collect()
     parent = {}
@@ -34,7 +39,7 @@ def test_components_match_union_find(spark, sf001):
                 parent[max(a, b)] = min(a, b)
     comp = {a: find(a) for a in parent}
     size = Counter(comp.values())
-    got = {r.athlete_id: (r.component_id, r.size) for r in reports.teammate_components(spark, sf001).collect()}
+    got = {r.athlete_id: (r.component_id, r.size) for r in reports.teammate_components(spark, folder).collect()}
     assert got == {a: (c, size[c]) for a, c in comp.items()}
 
 
@@ -162,13 +167,16 @@ def test_capped_sample_is_a_sub_multiset(spark, sf001):
     assert sum(got.values()) == 100 and not (got - table)
 
 
-def test_possible_duplicates_brute_force(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_possible_duplicates_brute_force(spark, scale):
     import unicodedata
 
+    from tests.conftest import data_dir
     from tests.test_parsed_fields import py_birth
 
+    folder = data_dir(scale)
     keys = set()
-    for r in read_table(spark, sf001, "athlete_bio").collect():
+    for r in read_table(spark, folder, "athlete_bio").collect():
         if r.athlete_id is None or r.name is None or r.country_noc is None:
             continue
         name = " ".join(unicodedata.normalize("NFKC", r.name).casefold().split())
@@ -185,10 +193,10 @@ def test_possible_duplicates_brute_force(spark, sf001):
             for b in ids:
                 if a < b:
                     exp[(a, b)] = min(exp.get((a, b), k), k)
-    got = {(r.id_a, r.id_b): (r.name_key, r.birth_year, r.country_noc) for r in reports.bio_possible_duplicates(spark, sf001).collect()}
+    got = {(r.id_a, r.id_b): (r.name_key, r.birth_year, r.country_noc) for r in reports.bio_possible_duplicates(spark, folder).collect()}
     assert got == exp
     # every id of a pair appears in the group form under the pair's keys
-    groups = [tuple(r) for r in reports.bio_duplicate_groups(spark, sf001).collect()]
+    groups = [tuple(r) for r in reports.bio_duplicate_groups(spark, folder).collect()]
     exp_groups = sorted(
         (i, *k, min(ids), len(ids)) for k, ids in by_key.items() if len(ids) >= 2 for i in ids
     )
