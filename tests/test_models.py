@@ -28,3 +28,16 @@ def test_medal_model_scores_every_entry(spark, sf001):
     bad = scores.filter(F.col("probability").isNull() | (F.col("probability") < 0) | (F.col("probability") > 1))
     assert bad.count() == 0
     assert auc is None or 0.0 <= auc <= 1.0
+
+
+def test_body_type_clusters_cover_finite_rows(spark, sf001):
+    from tierflow.operators.models import body_type_clusters
+
+    kept = kept_athletes(read_table(spark, sf001, "athlete_bio"), "leading")
+    out = body_type_clusters(kept, k=4)
+    finite = kept.filter(~F.isnan("height") & ~F.isnan("weight"))
+    assert out.count() == finite.count()
+    centres = out.select("cluster", "center_height").distinct().orderBy("cluster").collect()
+    assert [r.cluster for r in centres] == list(range(len(centres))) and len(centres) <= 4
+    heights = [r.center_height for r in centres]
+    assert heights == sorted(heights)
