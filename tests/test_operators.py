@@ -204,10 +204,10 @@ def test_possible_duplicates_brute_force(spark, scale):
 
 
 def test_components_same_with_full_team_key(spark, sf001):
-    from tierflow.operators.graph import connected_components, team_memberships
+    from tierflow.operators.graph import team_clusters, team_memberships
 
     results = read_table(spark, sf001, "athlete_event_results")
-    hashed = {tuple(r) for r in connected_components(team_memberships(results)).collect()}
+    hashed = {tuple(r) for r in team_clusters(team_memberships(results)).collect()}
     t = results.filter(F.col("isTeamSport") & F.col("athlete_id").isNotNull())
     full_links = t.select("athlete_id", F.struct("edition_id", "event", "country_noc").alias("team")).distinct()
-    assert {tuple(r) for r in connected_components(full_links).collect()} == hashed
+    assert {tuple(r) for r in team_clusters(full_links).collect()} == hashed

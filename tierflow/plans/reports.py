@@ -301,9 +301,9 @@ def height_trend_by_decade(spark: SparkSession, tables: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, tables: str) -> DataFrame:
     """Connected clusters of athletes who entered a team event together."""
-    from tierflow.operators.graph import connected_components, team_memberships
+    from tierflow.operators.graph import team_clusters, team_memberships
 
-    return connected_components(team_memberships(_results(spark, tables)))
+    return team_clusters(team_memberships(_results(spark, tables)))
 
 
 def body_type_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
