@@ -11,9 +11,9 @@ MONTHS = (
     "july", "august", "september", "october", "november", "december",
 )
 
-FULL_DATE = r"^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})$"
-YEAR_ONLY = r"^([0-9]{4})$"
-CIRCA_YEAR = r"^c\. ([0-9]{4})$"
+FULL_DATE = r"^([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})\z"
+YEAR_ONLY = r"^([0-9]{4})\z"
+CIRCA_YEAR = r"^c\. ([0-9]{4})\z"
 
 
 def _month_number(name: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DoubleType,
     LongType,
@@ -50,15 +51,6 @@ AGGREGATE_SCHEMA = StructType(
     ]
 )
 
-# The text must be one JSON object: starts with '{' after blanks and parses.
-_OBJECT_START = r"^\s*\{"
-
-
-def encode_row(*cols: str) -> Column:
-    """JSON text of one object with a member per non-null column (nulls left out)."""
-    return F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-
-
 def value_text(value: Column) -> Column:
     """Topic value bytes as UTF-8 text."""
     return value.cast("string")
@@ -71,12 +63,21 @@ def decode_value(text: Column, schema: StructType = RESULT_SCHEMA) -> Column:
     names are case-sensitive, and a text that is not one JSON object gives a
     struct of nulls.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    read = _objects(text, schema)
+    return F.when(_is_single(text, read), read[0]).otherwise(F.from_json(F.lit(""), schema))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (not empty, an array, null or junk)."""
-    # schema_of_json-free check: a one-object text starts with '{' and parses
-    # as a map; arrays, 'null', truncated or junk texts fail one of the two.
-    parsed = F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
-    return F.coalesce(text.rlike(_OBJECT_START) & parsed.isNotNull(), F.lit(False))
+    return _is_single(text, _objects(text, StructType([StructField("athlete_id", LongType())])))
+
+
+def _objects(text: Column, schema: StructType) -> Column:
+    """The text read as the inside of a JSON array, so that anything after the first object shows."""
+    inside = F.concat(F.lit("["), text, F.lit("]"))
+    return F.from_json(inside, ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def _is_single(text: Column, read: Column) -> Column:
+    one = (F.size(read) == 1) & read[0].isNotNull() & F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
+    return F.coalesce(one, F.lit(False))

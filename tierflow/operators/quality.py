@@ -10,23 +10,19 @@ from tierflow.functions.text import collapse_blanks, fold_name
 # Name of the placeholder record for unidentified competitors, compared folded.
 PLACEHOLDER_NAME = "unknown athlete"
 
-# Placeholder ids are a handful; more than this means the rule is wrong.
-MAX_PLACEHOLDER_IDS = 1000
-
-
-def placeholder_ids(df: DataFrame, name_col: str) -> list[int]:
-    """Ids whose name, folded, is the placeholder name; a small list checked for size."""
-    ids = (
-        df.filter(fold_name(F.col(name_col)) == PLACEHOLDER_NAME)
-        .filter(F.col("athlete_id").isNotNull())
-        .select("athlete_id")
-        .distinct()
-        .limit(MAX_PLACEHOLDER_IDS + 1)
-        .collect()
-    )
-    if len(ids) > MAX_PLACEHOLDER_IDS:
-        raise ValueError("too many placeholder athlete ids")
-    return sorted(r.athlete_id for r in ids)
+# Ids that a join spreads over several tasks; which ones are spread never changes a result.
+SPREAD_IDS = 1000
+
+
+def placeholders(df: DataFrame, name_col: str) -> DataFrame:
+    """``athlete_id`` of every record whose name, folded, is the placeholder name."""
+    named = df.filter(fold_name(F.col(name_col)) == PLACEHOLDER_NAME)
+    return named.filter(F.col("athlete_id").isNotNull()).select("athlete_id").distinct()
+
+
+def ids_to_spread(df: DataFrame, name_col: str) -> list[int]:
+    """Some placeholder ids, known to hold very many rows, for salting a join."""
+    return sorted(r.athlete_id for r in placeholders(df, name_col).limit(SPREAD_IDS).collect())
 
 
 def country_conform(results: DataFrame, noc: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def export_by_edition(df: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a partitioned export back, edition_id restored from the folder names."""
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.parquet(path).withColumn("edition_id", F.col("edition_id").cast("bigint")).select(*columns)
 
 
 def results_partitioned_export(spark: SparkSession, tables: str) -> DataFrame:

@@ -93,7 +93,7 @@ def silver_to_gold(
     """Write gold avg_stats from the silver tables; one stamp for every row."""
     stamp = stamp or dt.datetime.now(dt.timezone.utc)
     gold = average_by_group(results, kept_athletes(bio, "leading"), F.lit(stamp).cast("timestamp"), "timestamp")
-    return _write_counted(gold.coalesce(8), gold_dir, GOLD, "gold", metrics)
+    return _write_counted(gold, gold_dir, GOLD, "gold", metrics)
 
 
 def run_chain(

@@ -57,7 +57,7 @@ def top_medalists_k(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
 def top_athletes_per_country(spark: SparkSession, tables: str, n: int = 3) -> DataFrame:
     """Per country the athletes ranked in the top n by medals, ties sharing a rank."""
     r = _results(spark, tables)
-    return medals.top_athletes_per_country(r, quality.placeholder_ids(r, "athlete"), n)
+    return medals.top_athletes_per_country(r, quality.placeholders(r, "athlete"), n)
 
 
 def repeat_medalists(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +93,7 @@ def host_country_medals(spark: SparkSession, tables: str) -> DataFrame:
 def team_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Members, entries and agreed medal of every team in team events."""
     r = _results(spark, tables)
-    return medals.team_sizes(r, quality.placeholder_ids(r, "athlete"))
+    return medals.team_sizes(r, quality.placeholders(r, "athlete"))
 
 
 # -- participation --------------------------------------------------------------------
