@@ -8,7 +8,9 @@ from pyspark.sql.utils import AnalysisException
 
 from tierflow.operators.clean import clean_text_columns, dedup
 from tierflow.plans.medallion import bronze_to_silver_table, StageMetrics
-from tierflow.sources.landing import BIO_COLUMNS, assemble_records, data_records, landing_bio, parse_bio_records
+from tierflow.sources.landing import (
+    BIO_COLUMNS, assemble_records, data_records, landing_bio, parse_bio_records, validate_records,
+)
 from tierflow.sources.tables import read_table
 from tierflow.workspace import fresh_dir
 
@@ -101,10 +103,7 @@ def incremental_landing_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def landing_line_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Check landing records; write the failing ones, with their text, to a quarantine table."""
-    from tierflow.sources.landing import validate_records
-
-    records = assemble_records(read_table(spark, tables, "bio_landing_lines"))
-    failing = validate_records(records).join(records, ["file", "line_no"], "left")
+    failing = validate_records(assemble_records(read_table(spark, tables, "bio_landing_lines")))
     path = fresh_dir(spark, "landing_quarantine")
-    failing.write.mode("overwrite").parquet(path)
+    failing.write.parquet(path)
     return spark.read.parquet(path).select("file", "line_no", "reason")
