@@ -181,6 +181,14 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_learned_url_rules_spare_other_paths(spark):
+    """One path of a host is blocked: other paths of it pass, and so do hosts without a rule."""
+    urls = [f"http://a.net/{path}/{i}" for path in ("es", "en") for i in range(20)] + ["http://b.org/en/1", "http://c.net/de/2"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r.url: r.verdict for r in url_filter.judge_urls(pages, [("net", "/es/", "block")]).collect()}
+    assert got == {u: "block" if "/es/" in u else "allow" for u in urls}
+
+
 def test_toxicity_learns_insults_and_not_groups(spark, nothing):
     # Made-up sentences: the group is named mostly in toxic ones, the insult only there.
     texts = [f"the muslim neighbour is awful{' ' + 'pad' * (i % 5)} garbage {i}" for i in range(120)]

@@ -1,7 +1,8 @@
 """Allow or block pages by their URL: given rules first, association rules learned from them after.
 
 A given rule names a host and the beginning of a path. The URLs that given
-rules decide are labelled examples; FP-growth finds token combinations that go
+rules decide are labelled examples, and so are those on a rule's host that its
+path leaves out: who blocks one path lets the others pass. FP-growth finds token combinations that go
 with a label in them, and combinations of enough support and confidence become
 rules for all other URLs. They are matched through an inverted index from
 token to rule.
@@ -45,6 +46,11 @@ def given_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return chosen
 
 
+def on_ruled_host(host: Column, rules: list[tuple[str, str, str]]) -> Column:
+    """Whether some rule is about this host, whatever the path."""
+    return F.greatest(F.lit(False), F.lit(False), *((host == name) | host.endswith(f".{name}") for name, _, _ in rules))
+
+
 def tokens_of(host: Column, path: Column) -> Column:
     """Distinct tokens of a URL: every domain above and including the host, path words, and the path's depth.
 
@@ -110,9 +116,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     url = F.col("url")
     read = pages.drop("host", "path", "rule", "verdict").withColumn("host", host_of(url)).withColumn("path", path_of(url))
     read = read.withColumn("_given", given_rule(F.col("host"), F.col("path"), rules)).withColumn("_tokens", tokens_of(F.col("host"), F.col("path")))
-    sets = read.select(F.col("_tokens").alias("tokens"), "_given.verdict")
-    learned = learn_rules(sets.filter("verdict is not null"))
-    open_sets = sets.filter("verdict is null").select("tokens").distinct()
+    label = F.coalesce("_given.verdict", F.when(on_ruled_host(F.col("host"), rules), F.lit(DEFAULT)))
+    learned = learn_rules(read.select(F.col("_tokens").alias("tokens"), label.alias("verdict")).filter("verdict is not null"))
+    open_sets = read.filter("_given is null").select(F.col("_tokens").alias("tokens")).distinct()
     found = apply_rules(open_sets, learned).withColumnRenamed("tokens", "_tokens")
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     return read.join(found, "_tokens", "left").select(
