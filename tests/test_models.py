@@ -1,33 +1,51 @@
-"""Spark ML jobs: the medal probability model and its held-out AUC."""
+"""Spark ML jobs: the medal probability model and its held-out quality."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators.enrich import kept_athletes
-from tierflow.operators.models import binned_auc, medal_model_inputs, medal_probability
+from tierflow.operators.models import cross_scored, model_quality, ranking_quality
+from tierflow.plans import reports
 from tierflow.sources.tables import read_table
 from tierflow.workspace import fresh_dir
 
 
-def test_binned_auc_equals_pairwise_count(spark):
+def test_ranking_quality_equals_pairwise_count(spark):
     # made-up scores with a tie between a positive and a negative
     rows = [(0.1, 0.0), (0.4, 1.0), (0.35, 0.0), (0.8, 1.0), (0.8, 0.0), (0.2, 1.0), (0.9, 1.0)]
     pos = [p for p, y in rows if y == 1.0]
     neg = [p for p, y in rows if y == 0.0]
     pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
-    df = spark.createDataFrame(rows, "probability double, label double")
-    assert abs(binned_auc(df) - pairs / (len(pos) * len(neg))) < 1e-12
-
-
-def test_medal_model_scores_every_entry(spark, sf001):
-    results = read_table(spark, sf001, "athlete_event_results")
-    kept = kept_athletes(read_table(spark, sf001, "athlete_bio"), "leading")
-    scores, auc = medal_probability(results, kept, fresh_dir(spark, "medal_model_test"))
-    assert scores.count() == medal_model_inputs(results, kept).count()
-    bad = scores.filter(F.col("probability").isNull() | (F.col("probability") < 0) | (F.col("probability") > 1))
-    assert bad.count() == 0
-    assert auc is None or 0.0 <= auc <= 1.0
+    df = spark.createDataFrame([("a", *r) for r in rows] + [("b", 0.5, 1.0)], "sport string, p double, label double")
+    got = {r.sport: r.auc for r in ranking_quality(df, "sport", "p", "auc").collect()}
+    assert abs(got["a"] - pairs / (len(pos) * len(neg))) < 1e-12 and got["b"] is None
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_medal_model_scores_every_entry(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    entries = read_table(spark, folder, "athlete_event_results").select("result_id").distinct()
+    scores = reports.medal_probability_model(spark, folder)
+    good = scores.filter(F.col("probability").between(0, 1)).select("result_id")
+    assert sorted(r[0] for r in good.collect()) == sorted(r[0] for r in entries.collect())
+
+
+def test_taller_medalists_show_in_quality(spark):
+    # made-up athletes: the taller half wins, one in ten has no measures
+    bio = spark.range(2000).select(
+        F.col("id").alias("athlete_id"), F.lit("Male").alias("sex"),
+        F.when(F.col("id") % 10 > 0, (150 + F.col("id") % 50).cast("string")).alias("height"), F.lit("70").alias("weight"),
+    )
+    results = spark.range(4000).select(
+        F.col("id").alias("result_id"), (F.col("id") % 2000).alias("athlete_id"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("sport"),
+        F.when(F.col("id") % 50 >= 25, "Gold").alias("medal"),
+    )
+    rows = model_quality(cross_scored(results, bio, fresh_dir(spark, "quality"))).collect()
+    assert sum(r.entries for r in rows) == 4000 and sum(r.medals for r in rows) == 2000
+    for r in rows:
+        assert r.auc > 0.85 > 0.6 > r.baseline_auc and abs(r.predicted_rate - 0.5) < 0.05 and r.calibration_error < 0.3
 
 
 def test_body_type_clusters_cover_finite_rows(spark, sf001):

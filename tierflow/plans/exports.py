@@ -16,8 +16,12 @@ from tierflow.workspace import fresh_dir
 
 
 def export_by_edition(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by edition_id, replacing only the editions present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("edition_id").parquet(path)
+    """Write rows partitioned by edition_id, replacing only the editions present in ``df``.
+
+    Rows of an edition are brought together first, in several tasks where it is
+    large, so that an edition has few files.
+    """
+    df.hint("rebalance", F.col("edition_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("edition_id").parquet(path)
 
 
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

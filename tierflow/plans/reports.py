@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators import medals, parse, quality, stats
+from tierflow.operators import medals, models, parse, quality, stats
 from tierflow.operators.clean import clean_text_columns, dedup, spread
 from tierflow.operators.enrich import athlete_sport_pairs, kept_athletes
 from tierflow.sources.tables import read_table
+from tierflow.workspace import fresh_dir
 
 RESULTS = "athlete_event_results"
 BIO = "athlete_bio"
@@ -308,15 +309,20 @@ def teammate_components(spark: SparkSession, tables: str) -> DataFrame:
 
 def body_type_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Body-type clusters of athletes with usable measures."""
-    from tierflow.operators.models import body_type_clusters as fit
 
-    return fit(_silver_kept(spark, tables), k)
+    return models.body_type_clusters(_silver_kept(spark, tables), k)
+
+
+def _measured_bio(spark: SparkSession, tables: str) -> DataFrame:
+    return clean_text_columns(_bio(spark, tables).select("athlete_id", "sex", "height", "weight"))
 
 
 def medal_probability_model(spark: SparkSession, tables: str) -> DataFrame:
     """Medal probability of every entry from height, weight, sex and sport."""
-    from tierflow.operators.models import medal_probability
-    from tierflow.workspace import fresh_dir
+    return models.medal_probability(_results(spark, tables), _measured_bio(spark, tables), fresh_dir(spark, "medal_model"))
+
 
-    scores, _ = medal_probability(_results(spark, tables), _silver_kept(spark, tables), fresh_dir(spark, "medal_model"))
-    return scores
+def medal_model_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out calibration and ranking of the medal model per sport, beside a model without measures."""
+    scored = models.cross_scored(_results(spark, tables), _measured_bio(spark, tables), fresh_dir(spark, "medal_quality"))
+    return models.model_quality(scored)
