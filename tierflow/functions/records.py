@@ -81,3 +81,9 @@ def _objects(text: Column, schema: StructType) -> Column:
 def _is_single(text: Column, read: Column) -> Column:
     one = (F.size(read) == 1) & read[0].isNotNull() & F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
     return F.coalesce(one, F.lit(False))
+
+
+def is_nested(text: Column, name: str) -> Column:
+    """True when the named member of the JSON object is an object or an array."""
+    member = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.coalesce(F.schema_of_variant(member).rlike("^(OBJECT|ARRAY)"), F.lit(False))

@@ -5,22 +5,25 @@
 * gold: average height and weight per sport, medal, sex and country over
   results joined to athletes whose leading-digit measures are above 0.
 
-Each tier is written once; row counts are gathered by observations during
-that one write, never by extra passes. A stage runs only after the previous
-one returned.
+Each tier is written once and its rows are counted during that write. Every
+stage adds what it read and wrote to a report table kept beside the tier. A
+stage runs only after the previous one returned.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierflow.functions.records import RESULT_COLUMNS, RESULT_SCHEMA
 from tierflow.operators.clean import clean_text_columns, dedup, dedup_report, spread
 from tierflow.operators.enrich import average_by_group, kept_athletes
-from tierflow.sources.landing import landing_bio
+from tierflow.sources.landing import BIO_COLUMNS, landing_bio, read_files
 from tierflow.sources.tables import read_table, write_table
 from tierflow.workspace import fresh_dir
 
@@ -29,31 +32,78 @@ RESULTS = "athlete_event_results"
 GOLD = "avg_stats"
 
 
+REPORT_SCHEMA = (
+    "run_no int, stage string, table_name string, action string, row_count bigint, column_count int, finished_at timestamp"
+)
+
+
 @dataclass
 class StageMetrics:
-    """Rows and columns written per (stage, table), and dedup counts per silver table."""
+    """Rows and columns that each stage read and wrote, per table.
+
+    With ``log``, the path of a table, counts are appended there as soon as a
+    stage ends, so they outlive a run that fails later.
+    """
 
-    written: list[tuple[str, str, int, int]] = field(default_factory=list)
-    dedup: list[tuple[str, int, int]] = field(default_factory=list)
+    log: str | None = None
+    run_no: int = 1
+    counts: list[tuple[str, str, str, int, int]] = field(default_factory=list)
+
+    def finish(self, spark: SparkSession, stage: str, counts: list[tuple[str, str, int, int]]) -> None:
+        """Take the ``(table, action, rows, columns)`` of a stage that ended; action is read or written."""
+        self.counts += [(stage, *c) for c in counts]
+        if self.log:
+            now = dt.datetime.now(dt.timezone.utc)
+            rows = [(self.run_no, stage, *c, now) for c in counts]
+            spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            self.written, "stage string, table_name string, row_count bigint, column_count int"
-        )
+        """``stage, table_name, row_count, column_count`` of every table written."""
+        written = [(stage, name, rows, cols) for stage, name, action, rows, cols in self.counts if action == "written"]
+        return spark.createDataFrame(written, "stage string, table_name string, row_count bigint, column_count int")
 
     def dedup_frame(self, spark: SparkSession) -> DataFrame:
-        frames = [dedup_report(t, b, a, spark) for t, b, a in self.dedup]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """Rows before and after the clean of every silver table."""
+        rows = {(name, action): n for stage, name, action, n, _ in self.counts if stage == "silver"}
+        names = [name for name, action in rows if action == "read"]
+        frames = [dedup_report(name, rows[name, "read"], rows[name, "written"], spark) for name in names]
+        return reduce(DataFrame.unionByName, frames)
+
+
+def next_run_no(spark: SparkSession, log: str) -> int:
+    """Number of the next run in a log, from 1."""
+    try:
+        return (spark.read.parquet(log).agg(F.max("run_no")).collect()[0][0] or 0) + 1
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 1
+
+
+def run_history(spark: SparkSession, log: str) -> DataFrame:
+    """The log of all runs, with the change in rows since the run before."""
+    before = F.lag("row_count").over(Window.partitionBy("stage", "table_name", "action").orderBy("run_no"))
+    return spark.read.schema(REPORT_SCHEMA).parquet(log).select(
+        "run_no", "stage", "table_name", "action", "row_count", "column_count",
+        (F.col("row_count") - before).alias("row_change"), "finished_at",
+    )
 
 
-def _write_counted(df: DataFrame, folder: str, name: str, stage: str, metrics: StageMetrics) -> DataFrame:
-    obs = Observation(f"{stage}_{name}")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), folder, name)
-    metrics.written.append((stage, name, int(obs.get["rows"]), len(df.columns)))
-    return df.sparkSession.read.parquet(f"{folder}/{name}.parquet")
+def _write_counted(df: DataFrame, folder: str, name: str) -> tuple[DataFrame, int]:
+    """Write a table; return it as read back and its rows, counted during the write."""
+    obs = Observation(f"rows_{name}")
+    path = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), folder, name)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
+
+
+def write_bronze(bio: DataFrame, results: DataFrame, bronze_dir: str, metrics: StageMetrics) -> dict[str, DataFrame]:
+    """Write the bronze tables, which hold their inputs row for row."""
+    out, counts = {}, []
+    for name, df in ((BIO, bio), (RESULTS, results)):
+        out[name], rows = _write_counted(df, bronze_dir, name)
+        counts += [(name, action, rows, len(df.columns)) for action in ("read", "written")]
+    metrics.finish(bio.sparkSession, "bronze", counts)
+    return out
 
 
 def landing_to_bronze(
@@ -67,19 +117,27 @@ def landing_to_bronze(
     bio = landing_bio(lines)
     if existing_bio is not None:
         bio = existing_bio.select(*bio.columns).unionByName(bio)
-    return {
-        BIO: _write_counted(bio, bronze_dir, BIO, "bronze", metrics),
-        RESULTS: _write_counted(results, bronze_dir, RESULTS, "bronze", metrics),
-    }
+    return write_bronze(bio, results, bronze_dir, metrics)
+
+
+def landing_files_to_bronze(
+    spark: SparkSession, athlete_files: str, result_files: str, bronze_dir: str, metrics: StageMetrics
+) -> dict[str, DataFrame]:
+    """Write both bronze tables from the CSV files under two folders, large single files read in parts."""
+    types = {f.name: f.dataType.simpleString() for f in RESULT_SCHEMA.fields}
+    bio = read_files(spark, athlete_files, {c: "bigint" if c == "athlete_id" else "string" for c in BIO_COLUMNS})
+    results = read_files(spark, result_files, {c: types[c] for c in RESULT_COLUMNS})
+    return write_bronze(bio, results, bronze_dir, metrics)
 
 
 def bronze_to_silver_table(bronze: DataFrame, silver_dir: str, name: str, metrics: StageMetrics) -> DataFrame:
-    """Clean every text column, drop rows identical after cleaning, write silver ``name``."""
-    before = Observation(f"before_{name}")
-    counted = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
-    silver = dedup(clean_text_columns(spread(counted)))
-    out = _write_counted(silver, silver_dir, name, "silver", metrics)
-    metrics.dedup.append((name, int(before.get["rows"]), metrics.written[-1][2]))
+    """Clean every text column, drop rows identical after cleaning, write silver ``name``.
+
+    The rows of ``bronze``, a stored table, are counted from its files' footers.
+    """
+    out, rows = _write_counted(dedup(clean_text_columns(spread(bronze))), silver_dir, name)
+    columns = len(bronze.columns)
+    metrics.finish(bronze.sparkSession, "silver", [(name, "read", bronze.count(), columns), (name, "written", rows, columns)])
     return out
 
 
@@ -93,7 +151,10 @@ def silver_to_gold(
     """Write gold avg_stats from the silver tables; one stamp for every row."""
     stamp = stamp or dt.datetime.now(dt.timezone.utc)
     gold = average_by_group(results, kept_athletes(bio, "leading"), F.lit(stamp).cast("timestamp"), "timestamp")
-    return _write_counted(gold, gold_dir, GOLD, "gold", metrics)
+    out, rows = _write_counted(gold, gold_dir, GOLD)
+    read = [(name, "read", df.count(), len(df.columns)) for name, df in ((BIO, bio), (RESULTS, results))]
+    metrics.finish(bio.sparkSession, "gold", [*read, (GOLD, "written", rows, len(gold.columns))])
+    return out
 
 
 def run_chain(
@@ -102,9 +163,14 @@ def run_chain(
     bio: DataFrame,
     results: DataFrame,
     work_dir: str,
+    log: str | None = None,
 ) -> tuple[DataFrame, StageMetrics]:
-    """Landing to gold in order; an exception in a stage stops the chain there."""
-    metrics = StageMetrics()
+    """Landing to gold in order; an exception in a stage stops the chain there.
+
+    The run's counts are added to the table ``log``, by default one in ``work_dir``.
+    """
+    log = log or f"{work_dir}/run_report"
+    metrics = StageMetrics(log, next_run_no(spark, log))
     bronze = landing_to_bronze(lines, results, f"{work_dir}/bronze", metrics, existing_bio=bio)
     silver = {
         name: bronze_to_silver_table(bronze[name], f"{work_dir}/silver", name, metrics)
@@ -119,24 +185,24 @@ def run_chain(
 
 def landing_to_bronze_bio_job(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze athlete table parsed from the landing lines; the results table landed as read."""
-    metrics = StageMetrics()
+    bronze = fresh_dir(spark, "bronze")
     out = landing_to_bronze(
         read_table(spark, tables, "bio_landing_lines"), read_table(spark, tables, RESULTS),
-        fresh_dir(spark, "bronze"), metrics,
+        bronze, StageMetrics(f"{bronze}/run_report"),
     )
     return out[BIO]
 
 
 def bronze_to_silver_bio_job(spark: SparkSession, tables: str) -> DataFrame:
     """Silver athlete table from the raw athlete table."""
-    return bronze_to_silver_table(read_table(spark, tables, BIO), fresh_dir(spark, "silver"), BIO, StageMetrics())
+    silver = fresh_dir(spark, "silver")
+    return bronze_to_silver_table(read_table(spark, tables, BIO), silver, BIO, StageMetrics(f"{silver}/run_report"))
 
 
 def bronze_to_silver_results_job(spark: SparkSession, tables: str) -> DataFrame:
     """Silver results table from the raw results table."""
-    return bronze_to_silver_table(
-        read_table(spark, tables, RESULTS), fresh_dir(spark, "silver"), RESULTS, StageMetrics()
-    )
+    silver = fresh_dir(spark, "silver")
+    return bronze_to_silver_table(read_table(spark, tables, RESULTS), silver, RESULTS, StageMetrics(f"{silver}/run_report"))
 
 
 def silver_tables(spark: SparkSession, tables: str, metrics: StageMetrics | None = None) -> dict[str, DataFrame]:

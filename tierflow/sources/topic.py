@@ -8,22 +8,33 @@ each record a partition and an offset from its place in the folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tierflow.functions.records import RESULT_SCHEMA, decode_value, value_text
+from tierflow.functions.records import RESULT_SCHEMA, decode_value, is_nested, value_text
 
 # Timestamps in records: ISO-8601 with microseconds, in UTC.
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def decode_topic(topic: DataFrame, schema: StructType = RESULT_SCHEMA) -> DataFrame:
-    """``partition, offset, timestamp`` and the decoded members of every record, replays kept."""
-    decoded = decode_value(value_text(F.col("value")), schema)
-    return topic.select("partition", "offset", "timestamp", decoded.alias("r")).select(
-        "partition", "offset", "timestamp", *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields]
-    )
+    """``partition, offset, timestamp`` and the decoded members of every record, replays kept.
+
+    An object or array is not text: it leaves a text member null.
+    """
+    text = value_text(F.col("value"))
+
+    def member(field: StructField) -> Column:
+        read = F.col(f"r.{field.name}")
+        if not isinstance(field.dataType, StringType):
+            return read.alias(field.name)
+        # Only text that looks like JSON is looked at twice.
+        nested = read.rlike(r"^[\[{]") & is_nested(F.col("text"), field.name)
+        return F.when(~F.coalesce(nested, F.lit(False)), read).alias(field.name)
+
+    read = topic.select("partition", "offset", "timestamp", text.alias("text"), decode_value(text, schema).alias("r"))
+    return read.select("partition", "offset", "timestamp", *(member(f) for f in schema.fields))
 
 
 def encode_records(df: DataFrame) -> DataFrame:
