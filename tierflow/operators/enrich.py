@@ -102,3 +102,31 @@ def athlete_sport_pairs(results: DataFrame, kept_rows: DataFrame) -> DataFrame:
     """
     sports = results.filter(F.col("athlete_id").isNotNull()).select("athlete_id", "sport").distinct()
     return kept_rows.join(sports, "athlete_id", "inner")
+
+
+def paired_averages(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Groups of two sets of averages side by side, matched on exact keys, nulls equal.
+
+    The group keys, ``left_height, left_weight, right_height, right_weight``,
+    ``in_left, in_right`` and ``agree``: both averages equal to 1e-9 of their
+    size, NaN and infinity only to themselves.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(
+            *[F.col(k).alias(f"{name}_{k}") for k in GROUP_KEYS], F.col("avg_height").alias(f"{name}_height"),
+            F.col("avg_weight").alias(f"{name}_weight"), F.lit(True).alias(f"in_{name}"),
+        )
+
+    def same(measure: str) -> Column:
+        a, b = F.col(f"left_{measure}"), F.col(f"right_{measure}")
+        size = F.greatest(F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | F.coalesce((size < float("inf")) & (F.abs(a - b) <= size * 1e-9), F.lit(False))
+
+    match = [F.col(f"left_{k}").eqNullSafe(F.col(f"right_{k}")) for k in GROUP_KEYS]
+    both = side(left, "left").join(side(right, "right"), match, "full")
+    return both.select(
+        *[F.coalesce(f"left_{k}", f"right_{k}").alias(k) for k in GROUP_KEYS],
+        "left_height", "left_weight", "right_height", "right_weight",
+        F.coalesce("in_left", F.lit(False)).alias("in_left"), F.coalesce("in_right", F.lit(False)).alias("in_right"),
+        (same("height") & same("weight")).alias("agree"),
+    )

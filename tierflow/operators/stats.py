@@ -77,7 +77,7 @@ def height_deciles(kept: DataFrame) -> DataFrame:
     ).select(
         "height", (F.floor(10 * F.col("_smaller") / F.col("_n")) + 1).cast("int").alias("decile")
     )
-    return kept.join(F.broadcast(deciles), "height")
+    return kept.join(deciles, "height")
 
 
 def decile_medal_rate(kept: DataFrame, results: DataFrame) -> DataFrame:
