@@ -17,6 +17,9 @@ SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+FOREIGN = "il va à Paris, są tu хорошо Россия 我们在学校里学习 voilà 中国 老师 и Рим"
+
+
 def lower(text):
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
 
@@ -30,7 +33,7 @@ def some_texts():
         changed[k * 7] = f"new{k}"
         changed[k * 3] = "other"
         texts.append(" ".join(changed[: 120 - k]))
-    return texts + ["", None, " \n ", "one", "ONE", "one two", "a b c d", "a b c d e f", "\x00odd\x00", "x " * 500, "ünï cödé " * 40]
+    return texts + ["", None, " \n ", "one", "ONE", "one two", "a b c d", "a b c d e f", "\x00odd\x00", "x " * 500, "ünï cödé " * 40, FOREIGN]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +95,7 @@ def test_fingerprints_estimate_similarity(spark, documents):
 
 
 def test_contamination_equals_brute_force(spark, documents, nothing):
-    items = [(1, " ".join(f"W{i % 37}é{i}" for i in range(20, 45))), (20, "one"), (3, None), (4, ""), (None, "a b"), (5, "a, b! C d")]
+    items = [(1, " ".join(f"W{i % 37}é{i}" for i in range(20, 45))), (20, "one"), (3, None), (4, ""), (None, "a b"), (5, "a, b! C d"), (6, FOREIGN)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     windows = {}
     for item, text in items:

@@ -52,7 +52,8 @@ def windows_of(items: list[tuple[str, str | None]], window: int) -> dict[str, tu
     held = defaultdict(set)
     for item, text in items:
         _, line, _ = _joined(pa.array([text or ""], pa.string()))
-        tokens = line.split()
+        # Only blanks part words here: other bytes that look like white space belong to characters such as "à".
+        tokens = line.strip(" ").split(" ") if line.strip(" ") else []
         for at in range(max(1, len(tokens) - window + 1) if tokens else 0):
             held[tuple(tokens[at : at + window])].add(item)
     return {f" {' '.join(k)} ": (len(k), sorted(v)) for k, v in held.items()}
