@@ -95,13 +95,13 @@ def test_fingerprints_estimate_similarity(spark, documents):
 
 
 def test_contamination_equals_brute_force(spark, documents, nothing):
-    items = [(1, " ".join(f"W{i % 37}é{i}" for i in range(20, 45))), (20, "one"), (3, None), (4, ""), (None, "a b"), (5, "a, b! C d"), (6, FOREIGN)]
+    items = [(1, " ".join(f"W{i % 37}é{i}" for i in range(20, 45))), (20, "one"), (3, None), (4, ""), (None, "a b"), (None, "Odd"), (5, "a, b! C d"), (6, FOREIGN)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     windows = {}
     for item, text in items:
-        w = PLAIN.findall(lower(text)) if item is not None else []
+        w = PLAIN.findall(lower(text))
         for i in range(max(1, len(w) - 9) if w else 0):
-            windows.setdefault(tuple(w[i : i + 10]), set()).add(str(item))
+            windows.setdefault(tuple(w[i : i + 10]), set()).update([] if item is None else [str(item)])
     for r in decontaminate.benchmark_hits(documents, benchmark).collect():
         w, inside, met = PLAIN.findall(lower(r.text)), set(), set()
         for window, holders in windows.items():

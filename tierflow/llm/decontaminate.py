@@ -47,20 +47,20 @@ def _joined(texts: pa.Array) -> tuple[words.Words, str, np.ndarray]:
     return found, out.tobytes().decode("latin-1"), ends
 
 
-def windows_of(items: list[tuple[str, str | None]], window: int) -> dict[str, tuple[int, list[str]]]:
-    """Normalised window to its number of words and the items that hold it."""
+def windows_of(items: list[tuple[str | None, str | None]], window: int) -> dict[str, tuple[int, list[str]]]:
+    """Normalised window to its number of words and the ids of the items that hold it, if they have any."""
     held = defaultdict(set)
     for item, text in items:
         _, line, _ = _joined(pa.array([text or ""], pa.string()))
         # Only blanks part words here: other bytes that look like white space belong to characters such as "à".
         tokens = line.strip(" ").split(" ") if line.strip(" ") else []
         for at in range(max(1, len(tokens) - window + 1) if tokens else 0):
-            held[tuple(tokens[at : at + window])].add(item)
+            held[tuple(tokens[at : at + window])].update([] if item is None else [item])
     return {f" {' '.join(k)} ": (len(k), sorted(v)) for k, v in held.items()}
 
 
 @lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str, str | None], ...], window: int):
+def _automaton(items: tuple[tuple[str | None, str | None], ...], window: int):
     automaton = ahocorasick.Automaton()
     for line, value in windows_of(list(items), window).items():
         automaton.add_word(line, value)
@@ -69,7 +69,7 @@ def _automaton(items: tuple[tuple[str, str | None], ...], window: int):
     return automaton
 
 
-def scan(texts: pa.Array, items: tuple[tuple[str, str | None], ...], window: int) -> list[dict]:
+def scan(texts: pa.Array, items: tuple[tuple[str | None, str | None], ...], window: int) -> list[dict]:
     """For each text its words, those inside a window, the items met and the places."""
     automaton, n = _automaton(items, window), len(texts)
     found, line, ends = _joined(texts)
@@ -102,14 +102,14 @@ def scan(texts: pa.Array, items: tuple[tuple[str, str | None], ...], window: int
     return rows
 
 
-def _blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[tuple[str, str | None], ...]]:
+def _blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[tuple[str | None, str | None], ...]]:
     """The items in blocks whose windows fit one automaton; at least one block."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("item is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     chars = items.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     n = max(1, -(-chars * window // AUTOMATON_CHARS))
     for block in range(n):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == block).collect()
-        yield tuple(sorted(((r.item, r.text) for r in rows), key=lambda x: (x[0], x[1] or "")))
+        yield tuple(sorted(((r.item, r.text) for r in rows), key=lambda x: (x[0] or "", x[1] or "")))
 
 
 def _search(shared, window: int):
@@ -132,7 +132,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     holds n_words, n_hit (words inside any occurrence), items (ids as text,
     sorted), runs (first and last word of each stretch) and spans (its start
     and end characters in the original text). Null and empty texts have no
-    words; items sharing an id count once; an empty benchmark hits nothing.
+    words; items sharing an id count once; words of items without an id are hit,
+    but add nothing to the list of items; an empty benchmark hits nothing.
     All rows and columns of ``documents`` stay, but one named ``hits`` is replaced.
     """
     context = documents.sparkSession.sparkContext
