@@ -19,6 +19,9 @@ PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 FOREIGN = "il va à Paris, są tu хорошо Россия 我们在学校里学习 voilà 中国 老师 и Рим"
 
+# Each text and the same with one word more: at the least similarity that links, for runs of 3 and of 5 words.
+PAIRS = [" ".join(f"{name}{i}" for i in range(n)) for name, least in (("p", 11), ("q", 8)) for n in (least, least + 1)]
+
 
 def lower(text):
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
@@ -33,7 +36,7 @@ def some_texts():
         changed[k * 7] = f"new{k}"
         changed[k * 3] = "other"
         texts.append(" ".join(changed[: 120 - k]))
-    return texts + ["", None, " \n ", "one", "ONE", "one two", "a b c d", "a b c d e f", "\x00odd\x00", "x " * 500, "ünï cödé " * 40, FOREIGN]
+    return texts + ["", None, " \n ", "one", "ONE", "one two", "a b c d", "a b c d e f", "\x00odd\x00", "x " * 500, "ünï cödé " * 40, FOREIGN, *PAIRS]
 
 
 @pytest.fixture(scope="module")
