@@ -85,6 +85,17 @@ def test_large_clusters_are_compared_in_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(near_duplicates, "PAIRED_CLASSES", 3)
     assert {tuple(r) for r in near_duplicates.near_duplicates(documents, 3, 80).collect()} == whole
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 16_000_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 4)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(documents, 3, 80).collect()} == whole
+
+
+def test_many_short_texts_are_spread_over_tasks(spark):
+    members = spark.range(10_000).select(F.lit(1).alias("cluster"), F.col("id").alias("class"), F.lit(400).alias("bytes"))
+    cells = near_duplicates._cells(members).groupBy("i", "j").count().collect()
+    blocks = {r.i for r in cells}
+    assert {(r.i, r.j) for r in cells} == {(i, j) for i in blocks for j in blocks if i <= j}
+    assert max(r["count"] for r in cells) < 1.2 * near_duplicates.BLOCK_CLASSES
 
 
 def test_fingerprints_estimate_similarity(spark, documents):
