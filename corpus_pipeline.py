@@ -27,9 +27,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the least doc_id, of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: that of the least doc_id, or one without an id if none has any.
+
+    Rows are told apart by their place in the table, as ids may repeat or be null.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "_row")
+    first = groups.join(rows.select("_row", order.alias("_order")), "_row").groupBy("component_id").agg(F.min("_order").alias("_order"))
+    return rows.join(first.select("_order._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +46,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes to its target; weights as in ``cycled_weights``."""
-    slim = docs.select("doc_id", "source", n_words(F.col("text")).alias("n")).checkpoint()
-    copies = mix(slim, F.col("n"), cycled_weights(slim)).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    whole = docs.select("doc_id", "source", F.struct(*docs.columns).alias("_doc"))
+    mixed = mix(whole, n_words(F.col("_doc.text")), cycled_weights(docs)).filter("copies > 0")
+    return mixed.select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tierflow.llm import decontaminate, fingerprints, licenses, mixing, near_duplicates, pseudonyms, sharding, toxicity, url_filter, words
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +150,21 @@ def test_mix_meets_targets(spark, nothing):
     assert mixing.mix(nothing, F.lit(1), mixing.cycled_weights(nothing)).count() == 0
 
 
+def test_repeated_and_missing_ids_in_the_pipeline(spark, tmp_path):
+    long = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcdef"]
+    rows = [(7, long[0]), (7, long[0]), (7, long[1]), (3, long[1]), (None, long[1]), (None, long[2]), (None, long[2]), (None, long[3]), (9, long[4])]
+    spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/near")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/near"), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(7, long[0]), (3, long[1]), (None, long[2]), (None, long[3]), (9, long[4])])
+
+    rows = [(5 if i % 2 else None, long[i % 6], "ab"[i % 4 > 1]) for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/mix")
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{tmp_path}/mix"), "").collect()
+    taken = Counter(r.source for r in mixed)
+    # 30 texts of equal length each: a third of all words go to source a, the rest to b.
+    assert taken == {"a": 20, "b": 40} and {r.doc_id for r in mixed} == {5, None}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, documents, nothing):
     many = documents.crossJoin(spark.range(40)).select((F.col("doc_id") * 100 + F.col("id")).alias("doc_id"), F.concat("text", F.lit(" "), F.col("id") % 20).alias("text"))
     rows = sharding.assign_shards(many, F.coalesce("text", F.lit("")), sharding.text_bytes(F.col("text")), 3).collect()

@@ -57,7 +57,8 @@ def mix(
     """
     added = ["size", "source_size", "target", "copies"]
     sized = documents.drop(*added).withColumn("size", size.cast("long"))
-    place = F.xxhash64(F.lit(seed), "doc_id")
+    # Rows that share an id, or have none, still have places of their own.
+    place = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("hash"), "doc_id", F.monotonically_increasing_id().alias("row"))
     slim = sized.select("doc_id", "source", "size", place.alias("_place")).checkpoint()
     sums = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = sums.join(weights.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s").checkpoint()
@@ -72,7 +73,7 @@ def mix(
     ).checkpoint()
 
     # Where in a source's seeded order its fractional pass ends: first the slice, then the document.
-    part = F.shiftrightunsigned("_place", 52)
+    part = F.shiftrightunsigned("_place.hash", 52)
     slices = slim.groupBy("source", part.alias("_slice")).agg(F.sum("size").alias("_sum"))
     running = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_before", F.coalesce(F.sum("_sum").over(running), F.lit(0)))
@@ -82,7 +83,7 @@ def mix(
     inside = slim.withColumn("_slice", part).join(
         ends.withColumnRenamed("_slice", "_end"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_end"))
     )
-    order = Window.partitionBy("source").orderBy("_place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("source").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     reached = inside.withColumn("_reached", F.col("_before") + F.sum("size").over(order)).filter("_reached <= rest")
     last = reached.groupBy("source").agg(F.max("_place").alias("_last"), F.max("_reached").alias("_got"))
     edges = ends.join(last, F.col("_s").eqNullSafe(F.col("source")), "left").select(
@@ -91,7 +92,7 @@ def mix(
     plan = _small(targets.join(edges, F.col("_s").eqNullSafe(F.col("_e")), "left").drop("_e", "rest").checkpoint())
 
     # The words still missing are best met by the document, not yet in the pass, whose size is nearest.
-    mine = F.shiftrightunsigned("_place", 52)
+    mine = F.shiftrightunsigned("_place.hash", 52)
     first = F.coalesce((mine < F.col("_slice")) | ((mine == F.col("_slice")) & (F.col("_place") <= F.col("_last"))), F.lit(False))
     spare = slim.filter("size > 0").join(plan, F.col("source").eqNullSafe(F.col("_s"))).filter(~first & (F.col("size") < 2 * F.col("_gap")))
     fillers = spare.groupBy("_s").agg(
