@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.decontaminate import benchmark_hits
 from tierflow.llm.mixing import cycled_weights, mix, n_words
 from tierflow.llm.near_duplicates import near_duplicates
+from tierflow.llm.row_ids import with_row_ids
 from tierflow.llm.sharding import assign_shards, text_bytes
 from tierflow.llm.toxicity import TOXIC_FROM, toxicity, train
 from tierflow.workspace import fresh_dir
@@ -23,36 +24,37 @@ SHARDS = 8
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier, learned from the labels, does not call toxic."""
     of = toxicity(spark, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return docs.withColumn("_score", of("text")).filter(F.col("_score") < TOXIC_FROM).drop("_score")
+    scored = docs.select(F.struct("*").alias("doc"), of("text").alias("score"))
+    return scored.filter(F.col("score") < TOXIC_FROM).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: that of the least doc_id, or one without an id if none has any.
 
-    Rows are told apart by their place in the table, as ids may repeat or be null.
+    Rows that share an id or have none are told apart by stored numbers.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "_row")
-    first = groups.join(rows.select("_row", order.alias("_order")), "_row").groupBy("component_id").agg(F.min("_order").alias("_order"))
-    return rows.join(first.select("_order._row"), "_row", "left_semi").drop("_row")
+    rows = with_row_ids(docs.select("doc_id", "text", F.struct("*").alias("doc")), "row")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "row")
+    first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select("order.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that repeat no window of a benchmark item."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return hits.filter("hits.n_hit = 0").drop("hits")
+    hits = benchmark_hits(docs.select("text", F.struct("*").alias("doc")), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return hits.filter("hits.n_hit = 0").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes to its target; weights as in ``cycled_weights``."""
-    whole = docs.select("doc_id", "source", F.struct(*docs.columns).alias("_doc"))
-    mixed = mix(whole, n_words(F.col("_doc.text")), cycled_weights(docs)).filter("copies > 0")
-    return mixed.select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
+    whole = docs.select("doc_id", "source", F.struct("*").alias("doc"))
+    mixed = mix(whole, n_words(F.col("doc.text")), cycled_weights(docs)).filter("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add shard and slot; equal texts share a shard, shards are near equal in bytes."""
+    """Add shard and slot, replacing columns of these names; equal texts share a shard, shards are near equal in bytes."""
     return assign_shards(docs, F.coalesce("text", F.lit("")), text_bytes(F.col("text")), SHARDS)
 
 

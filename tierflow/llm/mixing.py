@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.ranking import add_rank
+from tierflow.llm.row_ids import with_row_ids
 
 MAX_PASSES = 3.0
 # Slices of a source's hash range; only the slice where the fractional pass ends is sorted.
@@ -56,9 +57,9 @@ def mix(
     of the same names are replaced.
     """
     added = ["size", "source_size", "target", "copies"]
-    sized = documents.drop(*added).withColumn("size", size.cast("long"))
     # Rows that share an id, or have none, still have places of their own.
-    place = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("hash"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    sized = with_row_ids(documents.drop(*added).withColumn("size", size.cast("long")), "_row")
+    place = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("hash"), "doc_id", F.col("_row").alias("row"))
     slim = sized.select("doc_id", "source", "size", place.alias("_place")).checkpoint()
     sums = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = sums.join(weights.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s").checkpoint()

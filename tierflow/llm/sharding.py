@@ -42,7 +42,9 @@ def assign_shards(documents: DataFrame, group: Column, size: Column, shards: int
     """
     spark = documents.sparkSession
     key = F.sha2(F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit("")), 256)
-    keyed = documents.drop("shard", "slot").withColumn("_key", key).withColumn("_size", size.cast("long"))
+    # The rows travel as one value, so their columns may have any names.
+    order = F.xxhash64(key, *[c for c in ("doc_id",) if c in documents.columns])
+    keyed = documents.select(F.struct("*").alias("row"), key.alias("_key"), size.cast("long").alias("_size"), order.alias("_at"))
     groups = keyed.groupBy("_key").agg(F.sum("_size").alias("_total")).checkpoint()
     even = (groups.agg(F.sum("_total")).collect()[0][0] or 0) / PARCELS
     parcel = F.when(F.col("_total") > even, F.col("_key")).otherwise(F.pmod(F.xxhash64("_key"), F.lit(PARCELS)).cast("string"))
@@ -59,14 +61,14 @@ def assign_shards(documents: DataFrame, group: Column, size: Column, shards: int
         .withColumn("shard", F.coalesce("_own_shard", "_packed_shard"))
         .drop("_own", "_own_shard", "_packed_shard", "_parcel", "_size")
     )
-    return _number(dealt).select(*[c for c in documents.columns if c not in ("shard", "slot")], "shard", "slot")
+    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c not in ("shard", "slot")]
+    return _number(dealt).select(*kept, "shard", "slot")
 
 
 def _number(dealt: DataFrame) -> DataFrame:
     """Add slot: runs of each shard are numbered on their own, each from where the runs before it end."""
-    spread = F.xxhash64("_key", *[c for c in ("doc_id",) if c in dealt.columns])
     runs = max(1, -(-dealt.count() // RUN_ROWS))
-    cut = dealt.withColumn("_at", spread).withColumn("_run", F.pmod("_at", F.lit(runs)))
+    cut = dealt.withColumn("_run", F.pmod("_at", F.lit(runs)))
     before = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     starts = cut.groupBy("shard", "_run").count().select(
         "shard", "_run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
