@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tierflow.functions.birth import parse_birth
 from tierflow.functions.measures import parse_leading, parse_strict
 from tierflow.functions.medals import medal_key
-from tierflow.functions.records import decode_value, is_json_object
 from tierflow.functions.text import KEEP_CLASS, WHITESPACE_RUN, clean_text, collapse_blanks, fold_name
+from tierflow.sources.topic import parse_records
 
 CLEAN_CASES = [
     ("  a  b ", "a b"),
@@ -139,6 +139,9 @@ def test_fold_name(spark):
     assert got == ["ana maria", "o'neil-x"]
 
 
+TOPIC = "partition int, offset long, timestamp timestamp, value binary"
+
+
 def test_decode_value_rules(spark):
     # made-up topic values for the test, each with one kind of dirt
     values = [
@@ -154,9 +157,9 @@ def test_decode_value_rules(spark):
         '[{"athlete_id": 1}, {"athlete_id": 2}]',
         None,
     ]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    rows = df.select(decode_value(F.col("v")).alias("d"), is_json_object(F.col("v")).alias("obj")).collect()
-    d = [r.d for r in rows]
+    topic = spark.createDataFrame([(0, i, None, None if v is None else v.encode()) for i, v in enumerate(values)], TOPIC)
+    rows = parse_records(topic).orderBy("offset").collect()
+    d = [r.r for r in rows]
     assert (d[0].athlete_id, d[0].sport, d[0].isTeamSport) == (1, "x", None)
     assert d[1].athlete_id is None and d[1].sport == "x"
     assert d[2].athlete_id is None and d[2].sport == "x"
@@ -164,4 +167,4 @@ def test_decode_value_rules(spark):
     assert d[4].athlete_id == 1 and d[4].medal == "5"
     for r in d[5:]:
         assert r is None or all(v is None for v in r)
-    assert [r.obj for r in rows] == [True] * 5 + [False] * 6
+    assert [r.is_object for r in rows] == [True] * 5 + [False] * 6

@@ -14,6 +14,12 @@ CASES = [
     (b'{"athlete_id": 1, "pos": [1, 2]}', 1, None, None),
     (b'{"athlete_id": 1, "pos": "[1, 2]"}', 1, "[1, 2]", None),
     (b'{"athlete_id": 1, "pos": 7}', 1, "7", None),
+    (b'{"athlete_id": 1, "pos": 1.50}', 1, "1.50", None),
+    (b'{"athlete_id": 1, "athlete": "a \\"7\\" 2.50, \\"pos\\": 3.10", "pos" : -0.10e+2 }', 1, "-0.10e+2", None),
+    (b'{"athlete_id": 1, "pos": "1.50"}', 1, "1.50", None),
+    (b'{"athlete_id": 1, "pos": 1e3}', 1, "1e3", None),
+    (b'{"athlete_id": 1, "pos": 12345678901234567890123}', 1, "12345678901234567890123", None),
+    (b'{"athlete_id": 1, "pos": true}', 1, "true", None),
     (b'{"athlete_id": "1", "pos": "1"}', None, "1", "missing_athlete_id"),
     (b'{"athlete_id": 1} junk', None, None, "malformed"),
     (b'{"athlete_id": 1}{"athlete_id": 2}', None, None, "malformed"),

@@ -56,34 +56,25 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_value(text: Column, schema: StructType = RESULT_SCHEMA) -> Column:
-    """Permissive decode of one JSON object with a declared schema.
-
-    Members of the wrong JSON type decode to null, extra members are ignored,
-    names are case-sensitive, and a text that is not one JSON object gives a
-    struct of nulls.
-    """
-    read = _objects(text, schema)
-    return F.when(_is_single(text, read), read[0]).otherwise(F.from_json(F.lit(""), schema))
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object (not empty, an array, null or junk)."""
-    return _is_single(text, _objects(text, StructType([StructField("athlete_id", LongType())])))
-
-
-def _objects(text: Column, schema: StructType) -> Column:
+def read_objects(text: Column, schema: StructType = RESULT_SCHEMA) -> Column:
     """The text read as the inside of a JSON array, so that anything after the first object shows."""
     inside = F.concat(F.lit("["), text, F.lit("]"))
     return F.from_json(inside, ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
-def _is_single(text: Column, read: Column) -> Column:
-    one = (F.size(read) == 1) & read[0].isNotNull() & F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
+def is_single(text: Column, objects: Column) -> Column:
+    """True when ``objects``, read from the text, show that it is exactly one JSON object."""
+    one = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull() & F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
     return F.coalesce(one, F.lit(False))
 
 
-def is_nested(text: Column, name: str) -> Column:
-    """True when the named member of the JSON object is an object or an array."""
-    member = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
-    return F.coalesce(F.schema_of_variant(member).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every bare number made a string of the same characters."""
+    tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|-'), F.lit(0))
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t)), "")
+
+
+def is_nested(record: Column, name: str) -> Column:
+    """True when the named member of the record, a variant, is an object or an array."""
+    kind = F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
+    return F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))

@@ -8,33 +8,56 @@ each record a partition and an offset from its place in the folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from tierflow.functions.records import RESULT_SCHEMA, decode_value, is_nested, value_text
+from tierflow.functions.records import RESULT_SCHEMA, is_nested, is_single, quote_numbers, read_objects, value_text
 
 # Timestamps in records: ISO-8601 with microseconds, in UTC.
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def parse_records(topic: DataFrame, schema: StructType = RESULT_SCHEMA) -> DataFrame:
+    """``partition, offset, timestamp, text``, ``is_object`` and ``r``, the members of every record.
+
+    ``r`` is null where the value is not exactly one JSON object. Each value is
+    parsed once, in a projection of its own.
+    """
+    place = ["partition", "offset", "timestamp"]
+    read = topic.select(*place, value_text(F.col("value")).alias("text"))
+    read = read.select("*", read_objects(F.col("text"), schema).alias("objects"))
+    read = read.select(*place, "text", is_single(F.col("text"), F.col("objects")).alias("is_object"), F.get("objects", F.lit(0)).alias("first"))
+    return read.select(*place, "text", "is_object", F.when(F.col("is_object"), F.col("first")).alias("r"))
+
+
 def decode_topic(topic: DataFrame, schema: StructType = RESULT_SCHEMA) -> DataFrame:
     """``partition, offset, timestamp`` and the decoded members of every record, replays kept.
 
-    An object or array is not text: it leaves a text member null.
+    Members of the wrong JSON type decode to null, extra members are ignored,
+    names are case-sensitive, and a value that is not one JSON object gives
+    nulls. Text members keep any scalar as it was sent, 1.50 included; an
+    object or array is not text and leaves them null.
     """
-    text = value_text(F.col("value"))
-
-    def member(field: StructField) -> Column:
-        read = F.col(f"r.{field.name}")
-        if not isinstance(field.dataType, StringType):
-            return read.alias(field.name)
-        # Only text that looks like JSON is looked at twice.
-        nested = read.rlike(r"^[\[{]") & is_nested(F.col("text"), field.name)
-        return F.when(~F.coalesce(nested, F.lit(False)), read).alias(field.name)
-
-    read = topic.select("partition", "offset", "timestamp", text.alias("text"), decode_value(text, schema).alias("r"))
-    return read.select("partition", "offset", "timestamp", *(member(f) for f in schema.fields))
+    def looks_changed(name: str) -> Column:
+        """The parser writes fractions anew and nested values out as text."""
+        read = F.col(f"r.{name}")
+        return (read.between("-", ":") & read.rlike(r"^-?[0-9]+[.]")) | read.substr(1, 1).isin("[", "{")
+
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    changed = reduce(Column.__or__, (F.coalesce(looks_changed(name), F.lit(False)) for name in texts), F.lit(False))
+    parsed = parse_records(topic, schema).withColumn("again", F.when(changed, F.try_parse_json(quote_numbers(F.col("text")))))
+
+    def member(name: str) -> Column:
+        read = F.col(f"r.{name}")
+        if name not in texts:
+            return read.alias(name)
+        exact = F.when(~is_nested(F.col("again"), name), F.try_variant_get("again", f"$.{name}", "string"))
+        return F.when(F.col("again").isNull(), read).otherwise(exact).alias(name)
+
+    return parsed.select("partition", "offset", "timestamp", *(member(f.name) for f in schema.fields))
 
 
 def encode_records(df: DataFrame) -> DataFrame:
