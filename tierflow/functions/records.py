@@ -73,8 +73,3 @@ def quote_numbers(text: Column) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|-'), F.lit(0))
     return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t)), "")
 
-
-def is_nested(record: Column, name: str) -> Column:
-    """True when the named member of the record, a variant, is an object or an array."""
-    kind = F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
-    return F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))

@@ -8,13 +8,11 @@ each record a partition and an offset from its place in the folder.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tierflow.functions.records import RESULT_SCHEMA, is_nested, is_single, quote_numbers, read_objects, value_text
+from tierflow.functions.records import RESULT_SCHEMA, is_single, quote_numbers, read_objects, value_text
 
 # Timestamps in records: ISO-8601 with microseconds, in UTC.
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -41,23 +39,23 @@ def decode_topic(topic: DataFrame, schema: StructType = RESULT_SCHEMA) -> DataFr
     nulls. Text members keep any scalar as it was sent, 1.50 included; an
     object or array is not text and leaves them null.
     """
-    def looks_changed(name: str) -> Column:
-        """The parser writes fractions anew and nested values out as text."""
-        read = F.col(f"r.{name}")
-        return (read.between("-", ":") & read.rlike(r"^-?[0-9]+[.]")) | read.substr(1, 1).isin("[", "{")
-
+    # SQL texts build far faster than as many column calls, which short batches would notice.
     texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
-    changed = reduce(Column.__or__, (F.coalesce(looks_changed(name), F.lit(False)) for name in texts), F.lit(False))
-    parsed = parse_records(topic, schema).withColumn("again", F.when(changed, F.try_parse_json(quote_numbers(F.col("text")))))
+    # The parser writes fractions anew and nested values out as text.
+    changed = " OR ".join(
+        f"(r.{name} >= '-' AND r.{name} < ':' AND r.{name} RLIKE '^-?[0-9]+[.]') OR substr(r.{name}, 1, 1) IN ('[', '{{')" for name in texts
+    )
+    again = F.when(F.expr(changed or "false"), F.try_parse_json(quote_numbers(F.col("text"))))
 
-    def member(name: str) -> Column:
-        read = F.col(f"r.{name}")
+    def member(name: str) -> str:
         if name not in texts:
-            return read.alias(name)
-        exact = F.when(~is_nested(F.col("again"), name), F.try_variant_get("again", f"$.{name}", "string"))
-        return F.when(F.col("again").isNull(), read).otherwise(exact).alias(name)
+            return f"r.{name} AS {name}"
+        nested = f"coalesce(schema_of_variant(try_variant_get(again, '$.{name}', 'variant')) RLIKE '^(OBJECT|ARRAY)', false)"
+        exact = f"CASE WHEN NOT {nested} THEN try_variant_get(again, '$.{name}', 'string') END"
+        return f"CASE WHEN again IS NULL THEN r.{name} ELSE {exact} END AS {name}"
 
-    return parsed.select("partition", "offset", "timestamp", *(member(f.name) for f in schema.fields))
+    parsed = parse_records(topic, schema).withColumn("again", again)
+    return parsed.selectExpr("partition", "offset", "timestamp", *(member(name) for name in schema.names))
 
 
 def encode_records(df: DataFrame) -> DataFrame:
