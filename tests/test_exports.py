@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tierflow.plans import exports
 from tierflow.plans.exports import export_by_edition, ingest_new_files, merge_by_id, read_export, upsert_table
 from tierflow.sources.landing import BIO_COLUMNS, landing_bio
-from tierflow.sources.tables import read_table
+from tierflow.sources.tables import read_table, write_table
+from tierflow.sources.versions import publish_version
 from tierflow.workspace import fresh_dir
 
 
@@ -30,10 +31,11 @@ def test_partitioned_export_replaces_only_present_editions(spark, sf0001):
 def test_upsert_is_idempotent(spark):
     cur = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "athlete_id long, name string")
     inc = spark.createDataFrame([(1, "z"), (3, "y"), (3, "y")], "athlete_id long, name string")
-    path = fresh_dir(spark, "test_upsert")
-    cur.write.parquet(path)
-    first = sorted(map(tuple, upsert_table(spark, path, inc).collect()))
-    second = sorted(map(tuple, upsert_table(spark, path, inc).collect()))
+    root = fresh_dir(spark, "test_upsert")
+    write_table(cur, f"{root}/first", "people")
+    publish_version(spark, root, f"{root}/first", ["people"])
+    first = sorted(map(tuple, upsert_table(spark, root, "people", inc).collect()))
+    second = sorted(map(tuple, upsert_table(spark, root, "people", inc).collect()))
     assert first == second == [(1, "z"), (2, "c"), (3, "y")]
     assert sorted(map(tuple, merge_by_id(cur, inc).collect())) == first
 

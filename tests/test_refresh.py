@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from tests.compare import assert_same_rows, rows_of_spark
 from tierflow.operators.enrich import GROUP_KEYS, average_by_group, kept_athletes, paired_averages
 from tierflow.operators.clean import clean_text_columns, dedup
@@ -26,9 +28,11 @@ def test_pairs_match_nulls_and_odd_numbers(spark):
     }
 
 
-def test_refresh_gives_gold_of_merged_tables_and_settles(spark, sf0001):
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_refresh_gives_gold_of_merged_tables_and_settles(spark, tables, request):
+    sf0001 = request.getfixturevalue(tables)
     lake = fresh_dir(spark, "test_lake")
-    refresh.build_lake(spark, sf0001, lake)
+    refresh.build_lake(spark, read_table(spark, sf0001, "athlete_bio"), read_table(spark, sf0001, "athlete_event_results"), lake)
     arrivals = read_table(spark, sf0001, "bio_landing_lines"), read_table(spark, sf0001, "result_topic")
     first = refresh.refresh_lake(spark, lake, *arrivals).checkpoint()
     assert first.filter("change <> 'same'").count() > 0

@@ -55,7 +55,7 @@ def results_with_measures(results: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_join(results: DataFrame, kept: DataFrame, extra: list[str] = ()) -> DataFrame:
+def weighted_join(results: DataFrame, kept: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Per (athlete_id, result keys) result counts joined to kept athletes."""
     keys = [*RESULT_KEYS, *extra]
     counts = (
@@ -77,7 +77,7 @@ def _weighted_means() -> list[Column]:
 
 def average_by_group(results: DataFrame, kept: DataFrame, stamp: Column | None, stamp_as: str) -> DataFrame:
     """Gold averages per sport, medal, sex and country, with a computation stamp."""
-    j = _weighted_join(results, kept)
+    j = weighted_join(results, kept)
     out = j.groupBy(*GROUP_KEYS).agg(*_weighted_means())
     stamp = F.current_timestamp() if stamp is None else stamp
     return out.select(*GROUP_KEYS, "avg_height", "avg_weight", stamp.alias(stamp_as))
@@ -89,7 +89,7 @@ def average_rollup(results: DataFrame, kept: DataFrame) -> DataFrame:
     ``level`` is the number of grouping columns of a row, so a null value of
     the data is told apart from a rolled-up column.
     """
-    j = _weighted_join(results, kept)
+    j = weighted_join(results, kept)
     level = sum((1 - F.grouping(c)) for c in GROUP_KEYS)
     out = j.rollup(*GROUP_KEYS).agg(*_weighted_means(), level.cast("int").alias("level"))
     return out.select(*GROUP_KEYS, "level", "rows", "avg_height", "avg_weight")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -11,7 +13,8 @@ from tierflow.plans.medallion import bronze_to_silver_table, StageMetrics
 from tierflow.sources.landing import (
     BIO_COLUMNS, assemble_records, data_records, landing_bio, parse_bio_records, validate_records,
 )
-from tierflow.sources.tables import read_table
+from tierflow.sources.tables import read_table, write_table
+from tierflow.sources.versions import publish_version, read_version
 from tierflow.workspace import fresh_dir
 
 
@@ -47,23 +50,25 @@ def merge_by_id(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(incoming.select(*current.columns)).distinct()
 
 
-def upsert_table(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` into the Parquet table at ``path`` and write it in place.
+def upsert_table(spark: SparkSession, root: str, name: str, incoming: DataFrame) -> DataFrame:
+    """Merge ``incoming`` into table ``name`` of the versions below ``root``, and publish the merged table.
 
-    The merged rows are checkpointed to the shared checkpoint folder first, so
-    the overwrite no longer reads the files it replaces.
+    Readers have the table of before until the merged one is complete.
     """
-    merged = merge_by_id(spark.read.parquet(path), incoming).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merged = merge_by_id(read_version(spark, root, name), incoming)
+    folder = f"{root}/{uuid.uuid4().hex[:12]}"
+    write_table(merged, folder, name)
+    publish_version(spark, root, folder, [name])
+    return read_version(spark, root, name)
 
 
 def bio_merge_landing_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert cleaned landing athlete records into the silver athlete table by athlete_id."""
-    silver_dir = fresh_dir(spark, "silver")
-    bronze_to_silver_table(read_table(spark, tables, "athlete_bio"), silver_dir, "athlete_bio", StageMetrics())
+    root = fresh_dir(spark, "silver")
+    bronze_to_silver_table(read_table(spark, tables, "athlete_bio"), f"{root}/first", "athlete_bio", StageMetrics())
+    publish_version(spark, root, f"{root}/first", ["athlete_bio"])
     incoming = dedup(clean_text_columns(landing_bio(read_table(spark, tables, "bio_landing_lines"))))
-    return upsert_table(spark, f"{silver_dir}/athlete_bio.parquet", incoming)
+    return upsert_table(spark, root, "athlete_bio", incoming)
 
 
 def _committed_files(spark: SparkSession, ledger: str) -> DataFrame:

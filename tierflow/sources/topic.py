@@ -31,9 +31,13 @@ def parse_records(topic: DataFrame, schema: StructType = RESULT_SCHEMA) -> DataF
     return read.select(*place, "text", "is_object", F.when(F.col("is_object"), F.col("first")).alias("r"))
 
 
-def decode_topic(topic: DataFrame, schema: StructType = RESULT_SCHEMA) -> DataFrame:
+def decode_topic(
+    topic: DataFrame, schema: StructType = RESULT_SCHEMA, keep: tuple[str, ...] = ("partition", "offset", "timestamp")
+) -> DataFrame:
     """``partition, offset, timestamp`` and the decoded members of every record, replays kept.
 
+    ``keep`` names other columns of ``parse_records`` to keep instead.
+
     Members of the wrong JSON type decode to null, extra members are ignored,
     names are case-sensitive, and a value that is not one JSON object gives
     nulls. Text members keep any scalar as it was sent, 1.50 included; an
@@ -55,7 +59,7 @@ def decode_topic(topic: DataFrame, schema: StructType = RESULT_SCHEMA) -> DataFr
         return f"CASE WHEN again IS NULL THEN r.{name} ELSE {exact} END AS {name}"
 
     parsed = parse_records(topic, schema).withColumn("again", again)
-    return parsed.selectExpr("partition", "offset", "timestamp", *(member(name) for name in schema.names))
+    return parsed.selectExpr(*keep, *(member(name) for name in schema.names))
 
 
 def encode_records(df: DataFrame) -> DataFrame:
