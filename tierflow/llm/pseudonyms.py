@@ -15,14 +15,33 @@ from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*\.)+[A-Za-z]{2,}"
-PHONE = (
-    r"(?<![\w+])\+(?:1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-    r"|[0-9]{1,3}(?:[ .-]?\(?[0-9]{1,5}\)?){2,6}(?![0-9]|\.[0-9]))"
-)
+# Least and most digits after the country code. Where a number ends, text or other numbers may follow.
+PHONE_DIGITS = {
+    "1": (10, 10), "7": (10, 10), "27": (9, 9), "30": (10, 10), "31": (9, 9), "32": (8, 9), "33": (9, 9), "34": (9, 9),
+    "36": (8, 9), "39": (9, 10), "40": (9, 9), "41": (9, 9), "44": (10, 10), "45": (8, 8), "46": (7, 9), "47": (8, 8),
+    "48": (9, 9), "49": (10, 11), "52": (10, 10), "55": (10, 11), "61": (9, 9), "65": (8, 8), "81": (9, 10), "86": (11, 11),
+    "90": (10, 10), "91": (10, 10), "351": (9, 9), "353": (9, 9), "358": (9, 10), "420": (9, 9),
+}
+# One digit for North America and Russia, two for the codes listed, three for all others.
+COUNTRY_CODE = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+_KNOWN = "|".join(rf"{code}(?:[ .()-]{{0,2}}[0-9]){{{least},{most}}}?" for code, (least, most) in PHONE_DIGITS.items())
+_UNKNOWN = rf"(?!(?:{'|'.join(PHONE_DIGITS)})){COUNTRY_CODE}(?:[ .-]?\(?[0-9]{{2,12}}\)?){{1,5}}"
+PHONE = rf"(?<![\w+])\+(?:{_KNOWN}|{_UNKNOWN})(?![0-9]|\.[0-9])"
 ADDRESS = rf"(?<![\w.-])(?:{_OCTET}\.){{3}}{_OCTET}(?![\w-]|\.[0-9])"
 ISO_DATE = r"(?<![\w./-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![\w/]|-[0-9])"
 DAY_DATE = r"(?<![\w./-])[0-9]{2}([./])[0-9]{2}\1(?:19|20)[0-9]{2}(?![\w/]|[.][0-9])"
-CARD = r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]|\.[0-9])"
+# Groups as printed on cards. A group that cannot begin a card, such as a year, is not taken for its first
+# four digits when more digits follow.
+_FIRST = "(?:4[0-9]{3}|5[0-8][0-9]{2}|2[2-7][0-9]{2}|6[0-9]{3}|3[05689][0-9]{2})"
+_GROUPED = [
+    form
+    for gap in (" ", "-")
+    for form in (
+        f"{_FIRST}(?:{gap}[0-9]{{4}}){{3}}", f"3[47][0-9]{{2}}{gap}[0-9]{{6}}{gap}[0-9]{{5}}",
+        f"[0-9]{{4}}(?:{gap}[0-9]{{4}}){{3}}(?!{gap}[0-9])",
+    )
+]
+CARD = rf"(?<![\w.+-])(?:{'|'.join(_GROUPED)}|[0-9]{{13,19}})(?![\w-]|\.[0-9])"
 ANY = "|".join([EMAIL, PHONE, ADDRESS, ISO_DATE, DAY_DATE, CARD])
 ROUNDS = 10
 # Dates are permuted among the 270 * 270 days from this one on, up to August 2099.
@@ -93,8 +112,7 @@ def _card(value: Column, key: str) -> Column:
 def _phone(value: Column, key: str) -> Column:
     """Keep the country code, permute all other digits."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    first = F.length(F.regexp_extract(value, r"^\+([0-9]*)", 1))
-    code = F.when(first > 3, 2).otherwise(first)
+    code = F.length(F.regexp_extract(digits, f"^{COUNTRY_CODE}", 0))
     rest = F.substring(digits, code + 1, F.length(digits))
     valid = F.length(digits).between(8, 15)
     return F.when(valid, _refill(value, F.concat(F.substring(digits, F.lit(1), code), permute_digits(rest, f"{key}|phone")))).otherwise(value)
@@ -136,8 +154,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced, and ``n_replaced``, how many values were.
 
-    Validated are card numbers (13 to 19 digits, Luhn), phone numbers with a
-    country code (8 to 15 digits), IPv4 addresses, and dates as 2001-02-03,
+    Validated are card numbers (13 to 19 digits in a row, or 16 or 15 in the
+    groups printed on cards; Luhn), phone numbers with a country code (8 to 15
+    digits, however grouped), IPv4 addresses, and dates as 2001-02-03,
     03/02/2001 or 03.02.2001; anything else stays as it is. Null and empty
     texts stay, with 0 values; whole texts are read; other columns stay, but
     one named n_replaced is replaced. Whoever holds ``key`` can link values
