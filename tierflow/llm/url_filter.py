@@ -21,6 +21,8 @@ RULES = [
 ]
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
+# Rows that a frequent set of tokens is written out to at once.
+EXAMPLES = 10_000
 DEFAULT = "allow"
 
 
@@ -65,42 +67,80 @@ def tokens_of(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(domains, F.transform(pieces, lambda w: F.concat(F.lit("path:"), w)))))
 
 
+def joint_items(sets: DataFrame, least: float) -> DataFrame:
+    """``token, item`` for tokens in at least so many rows; tokens that always occur together share an item.
+
+    ``sets`` holds distinct tokens with their number of rows, n. Without the
+    sharing, each further word of a common path would double the combinations.
+    There are at most as many tokens as the support allows for.
+    """
+    place = [F.sum(F.xxhash64(F.lit(i), "tokens", "verdict").cast("decimal(38,0)")).alias(f"place{i}") for i in (1, 2)]
+    frequent = sets.select("tokens", "verdict", "n", F.explode("tokens").alias("token")).groupBy("token").agg(F.sum("n").alias("rows"), *place)
+    frequent = frequent.filter(F.col("rows") >= least)
+    items = frequent.groupBy("place1", "place2").agg(F.min("token").alias("item"), F.collect_list("token").alias("members"))
+    return items.select("item", F.explode("members").alias("token"))
+
+
 def learn_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``rule_id, tokens, verdict, confidence, support`` from ``labelled`` (tokens, verdict).
 
-    A combination that holds a smaller one with the same verdict and no less
-    confidence adds nothing and is dropped. Their number is bounded by the
-    support, not by the number of URLs. No labelled rows give no rules.
+    ``tokens`` lists groups; a URL fits if it holds one token of each. Tokens of
+    a group always occurred together, so each would be as good a rule. Confidence is judged against the base rate: it is the share of a verdict
+    among the rows with these tokens, had all verdicts been equally frequent. So
+    a rare verdict can be learned too. A combination that holds a smaller one
+    with the same verdict and no less confidence adds nothing and is dropped.
+    Their number is bounded by the support, not by the number of URLs. No
+    labelled rows give no rules.
     """
-    schema = "rule_id long, tokens array<string>, verdict string, confidence double, support double"
-    examples = labelled.select(F.array_union("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items")).checkpoint()
-    if examples.isEmpty():
+    schema = "rule_id long, tokens array<array<string>>, verdict string, confidence double, support double"
+    sets = labelled.groupBy("tokens", "verdict").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    rows_of = {r["verdict"]: r["n"] for r in sets.groupBy("verdict").agg(F.sum("n").alias("n")).collect()}
+    if not rows_of:
         return labelled.sparkSession.createDataFrame([], schema)
-    mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(examples)
-    verdict = F.col("consequent")[0]
-    rules = mined.associationRules.filter(
-        verdict.startswith("verdict:") & ~F.exists("antecedent", lambda t: t.startswith("verdict:"))
-    ).select(
-        F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.array_sort("antecedent").alias("tokens"),
-        F.substring(verdict, 9, 100).alias("verdict"), "confidence", "support",
+    total = sum(rows_of.values())
+    items = joint_items(sets, min_support * total).checkpoint()
+    held = sets.select("tokens", "verdict", "n", F.explode("tokens").alias("token")).join(items, "token", "left")
+    whole = held.groupBy("tokens", "verdict", "n").agg(F.collect_set("item").alias("items"))
+    # A frequent set stands for many rows, which are spread before they are written out.
+    parts = whole.select("verdict", "items", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(EXAMPLES))).alias("from")).repartition("items", "verdict", "from")
+    times = F.explode(F.sequence(F.lit(1), F.least(F.lit(EXAMPLES), F.col("n") - F.col("from"))))
+    examples = parts.select(F.array_append("items", F.concat(F.lit("verdict:"), "verdict")).alias("items"), times.alias("_")).drop("_").checkpoint()
+
+    others = {verdict: max(1, total - n) for verdict, n in rows_of.items()}
+    odds = min_confidence / (1 - min_confidence)
+    least = min(odds * n / (odds * n + others[verdict]) for verdict, n in rows_of.items())
+    mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=least * 0.999).fit(examples)
+    verdict = F.substring(F.col("consequent")[0], 9, 100)
+    counts = F.broadcast(labelled.sparkSession.createDataFrame([(v, n, others[v]) for v, n in rows_of.items()], "verdict string, mine long, other long"))
+    balanced = F.col("confidence") * F.col("other") / (F.col("confidence") * F.col("other") + (1 - F.col("confidence")) * F.col("mine"))
+    found = (
+        mined.associationRules.filter(F.col("consequent")[0].startswith("verdict:") & ~F.exists("antecedent", lambda t: t.startswith("verdict:")))
+        .select("antecedent", verdict.alias("verdict"), "confidence", "support").join(counts, "verdict")
+        .withColumn("confidence", balanced).filter(F.col("confidence") >= min_confidence)
+    )
+    rules = found.select(
+        F.xxhash64(F.array_sort("antecedent"), "verdict").alias("rule_id"), F.array_sort("antecedent").alias("items"), "verdict", "confidence", "support"
     ).checkpoint()
-    less = rules.select(F.col("tokens").alias("t"), F.col("verdict").alias("v"), F.col("confidence").alias("c"))
-    covered = (
-        rules.join(less.withColumn("token", F.col("t")[0]), (F.col("v") == F.col("verdict")) & F.array_contains("tokens", F.col("token")))
-        .filter((F.size("t") < F.size("tokens")) & (F.size(F.array_except("t", "tokens")) == 0) & (F.col("c") >= F.col("confidence")))
+    less = rules.select(F.col("items").alias("t"), "verdict", F.col("confidence").alias("c"), F.col("items")[0].alias("item"))
+    covered = rules.withColumn("item", F.explode("items")).join(less, ["verdict", "item"]).filter(
+        (F.size("t") < F.size("items")) & (F.size(F.array_except("t", "items")) == 0) & (F.col("c") >= F.col("confidence"))
     )
-    return rules.join(covered.select("rule_id").distinct(), "rule_id", "left_anti")
+    kept = rules.join(covered.select("rule_id").distinct(), "rule_id", "left_anti")
+    members = items.groupBy("item").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    return kept.withColumn("item", F.explode("items")).join(members, "item").groupBy("rule_id", "verdict", "confidence", "support").agg(
+        F.array_sort(F.collect_list("tokens")).alias("tokens")
+    ).select("rule_id", "tokens", "verdict", "confidence", "support")
 
 
 def apply_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """``tokens, learned`` for every distinct token set in ``sets`` that holds all tokens of a rule.
+    """``tokens, learned`` for every distinct token set in ``sets`` that holds one token of each group of a rule.
 
-    The most confident rule wins, then the longer one, then the one of greater support.
+    The most confident rule wins, then the one of more groups, then the one of greater support.
     """
-    index = rules.select("*", F.size("tokens").alias("need")).withColumn("token", F.explode("tokens")).drop("tokens")
-    held = sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
+    index = rules.select("*", F.size("tokens").alias("need"), F.posexplode("tokens").alias("part", "group")).withColumn("token", F.explode("group"))
+    held = sets.select("tokens", F.explode("tokens").alias("token")).join(index.drop("tokens", "group"), "token")
     whole = held.groupBy("tokens", "rule_id").agg(
-        F.count(F.lit(1)).alias("have"), *(F.first(c).alias(c) for c in ("need", "verdict", "confidence", "support"))
+        F.count_distinct("part").alias("have"), *(F.first(c).alias(c) for c in ("need", "verdict", "confidence", "support"))
     ).filter("have = need")
     return whole.groupBy("tokens").agg(F.max_by("verdict", F.struct("confidence", "need", "support", "rule_id")).alias("learned"))
 
