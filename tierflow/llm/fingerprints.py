@@ -28,14 +28,22 @@ _LEVELS = 1 << 12
 EMPTY = "0" * (4 * SAMPLES)
 
 
-def _gamma_table() -> np.ndarray:
-    """Quantiles of the gamma distribution of shape 2 and scale 1, at even steps."""
-    x = np.linspace(0, 40, 400_001)
-    return np.interp((np.arange(_LEVELS) + 0.5) / _LEVELS, 1 - (1 + x) * np.exp(-x), x).astype(np.float32)
-
-
-_GAMMA = _gamma_table()
-_LOG_GAMMA = np.log(_GAMMA)
+def _gamma_quantiles(share: np.ndarray, upper: bool = False) -> np.ndarray:
+    """Where the gamma distribution of shape 2 and scale 1 has a share below it, or above it if ``upper``."""
+    x = np.geomspace(1e-6, 60, 400_001)
+    above = (1 + x) * np.exp(-x)
+    below = np.where(x < 1e-3, x**2 / 2 - x**3 / 3, 1 - above)
+    return np.interp(share, above[::-1], x[::-1]) if upper else np.interp(share, below, x)
+
+
+# The first steps hold the tails that decide in long texts: the greatest values of one table, the least of
+# the other. Whoever draws such a step is told apart further by 16 more bits.
+_STEPS = (np.arange(_LEVELS) + 0.5) / _LEVELS
+_TAIL = (np.arange(1 << 16) + 0.5) / (1 << 16) / _LEVELS
+_GAMMA = _gamma_quantiles(_STEPS, upper=True).astype(np.float32)
+_GAMMA_TAIL = _gamma_quantiles(_TAIL, upper=True).astype(np.float32)
+_LOG_GAMMA = np.log(_gamma_quantiles(_STEPS)).astype(np.float32)
+_LOG_TAIL = np.log(_gamma_quantiles(_TAIL)).astype(np.float32)
 _SEEDS = words.mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -65,10 +73,16 @@ def samples(hashes: np.ndarray, weight: np.ndarray) -> np.ndarray:
     drawn = words.mix(hashes[:, None] ^ _SEEDS[None, :])
     beta = np.right_shift(drawn, np.uint64(40)).view(np.int64).astype(np.float32)
     beta *= np.float32(2.0**-24)
-    r = _GAMMA.take((drawn & np.uint64(_LEVELS - 1)).view(np.int64), mode="clip")
-    drawn >>= np.uint64(12)
-    drawn &= np.uint64(_LEVELS - 1)
-    value = _LOG_GAMMA.take(drawn.view(np.int64), mode="clip")
+    more = lambda at: (drawn.ravel()[at] >> np.uint64(24) & np.uint64(0xFFFF)).view(np.int64)
+    step = (drawn & np.uint64(_LEVELS - 1)).view(np.int64)
+    r = _GAMMA.take(step, mode="clip")
+    tail = np.flatnonzero(step == 0)
+    r.ravel()[tail] = _GAMMA_TAIL[more(tail)]
+    np.right_shift(drawn, np.uint64(12), out=step.view(np.uint64))
+    step &= _LEVELS - 1
+    value = _LOG_GAMMA.take(step, mode="clip")
+    tail = np.flatnonzero(step == 0)
+    value.ravel()[tail] = _LOG_TAIL[more(tail)]
     other = np.flatnonzero(weight != 1)  # a weight of 1 is always at level 0
     level = np.floor(np.log(weight[other]).astype(np.float32)[:, None] / r[other] + beta[other])
     beta -= 1
