@@ -51,3 +51,16 @@ def test_round_trip_with_revisits(spark, tmp_path):
     kept = {r.record_id for r in rows if r.url.endswith("/2")}
     assert {r.refers_to for r in rows if r.record_type == "revisit"} == kept
     assert {r.url[-1] for r in rows if r.record_type == "revisit"} == {"1"}
+
+
+def test_repeated_captures_stay_apart(spark, tmp_path):
+    for name in ("a.arc", "b.arc"):
+        (tmp_path / name).write_bytes(arc(1, CAPTURES[:2] + CAPTURES[:1] * 2))
+    (tmp_path / "c.arc").write_bytes(arc(2, []))
+    captures = read_arc(spark, str(tmp_path)).checkpoint()
+    assert captures.select("record_id").distinct().count() == captures.count() == 8
+    out = fresh_dir(spark, "warc")
+    convert(spark, str(tmp_path), out, choose_revisits(captures, F.col("url")))
+    rows = read_warc(spark, out).collect()
+    assert sorted(r.record_type for r in rows) == ["response"] + ["revisit"] * 7
+    assert {r.refers_to for r in rows if r.record_type == "revisit"} == {r.record_id for r in rows if r.record_type == "response"}

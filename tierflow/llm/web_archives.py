@@ -123,11 +123,17 @@ def split_http(content: bytes) -> tuple[bytes, bytes]:
     return (content, b"") if end < 0 else (content[: end + 4], content[end + 4 :])
 
 
-def _describe(header: dict[str, str], content: bytes) -> dict:
+def _described(path: str, data: bytes) -> Iterator[tuple[dict, bytes]]:
+    """Every capture of a file with its description; its place tells equal captures apart."""
+    for number, (header, content) in enumerate(arc_records(data)):
+        yield _describe(header, content, f"{path}#{number}"), content
+
+
+def _describe(header: dict[str, str], content: bytes, place: str) -> dict:
     """What WARC asks of a record and ARC does not state."""
     http, payload = split_http(content)
     digits = header["date"].ljust(14, "0")[:14]
-    name = "\n".join((header["url"], digits, hashlib.sha1(content).hexdigest(), http.decode("latin-1")))
+    name = "\n".join((place, header["url"], digits, hashlib.sha1(content).hexdigest()))
     return {
         "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name.encode('utf-8', 'replace').decode())}>",
         "url": header["url"].encode("utf-8", "replace").decode(), "ip": header["ip"],
@@ -162,10 +168,14 @@ def _rows_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[i
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Captures of all ARC files under a path: file, and the fields of their future WARC records."""
+    """Captures of all ARC files under a path: file, and the fields of their future WARC records.
+
+    Repeated captures stay, each with an id of its own; archives without captures give no rows.
+    """
 
     def parse(batches):
-        rows = ({"file": b.column("path")[at].as_py(), **_describe(h, c)} for at, b, data in _rows_of(batches, "content") for h, c in arc_records(data))
+        files = ((b.column("path")[at].as_py(), data) for at, b, data in _rows_of(batches, "content"))
+        rows = ({"file": path, **info} for path, data in files for info, _ in _described(path, data))
         return _in_batches(rows, pa.schema([("file", pa.string()), *_INFO]), lambda r: len(r["http"]))
 
     return _files(spark, path).mapInArrow(parse, f"file string, {INFO_SCHEMA}")
@@ -222,8 +232,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, revisits: DataFr
         def rows():
             for at, batch, data in _rows_of(batches, "content"):
                 known = dict(batch.column("revisits")[at].as_py() or [])
-                for header, content in arc_records(data):
-                    info = _describe(header, content)
+                for info, content in _described(batch.column("path")[at].as_py(), data):
                     yield {"record": _warc_text(info, content, known.get(info["record_id"]))}
 
         return _in_batches(rows(), pa.schema([("record", pa.binary())]), lambda r: len(r["record"]))
