@@ -12,7 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ TURNS = (
 )
 # A conversation of more turns than this is rendered in parts.
 PART_TURNS = 1000
+PLACES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 FORMATTED = "text string, generated array<struct<start: long, end: long>>"
 DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -85,15 +86,14 @@ def format_conversations(turns: DataFrame, source: str = TURNS, constants: dict
     else:
         rows = rows.withColumns(place)
 
-    @F.pandas_udf(FORMATTED)
-    def render(messages: pd.Series, part: pd.Series, size: pd.Series) -> pd.DataFrame:
-        out = []
-        for listed, number, of in zip(messages, part, size, strict=True):
-            listed = [{"role": m["role"], "text": m["text"]} for m in listed]
-            whole = len(listed) if pd.isna(of) else int(of)
-            text, places = template.render(listed, int(number) * PART_TURNS, whole)
-            out.append((text, [{"start": a, "end": b} for a, b in places]))
-        return pd.DataFrame(out, columns=["text", "generated"])
+    @F.arrow_udf(FORMATTED)
+    def render(messages: pa.Array, part: pa.Array, size: pa.Array) -> pa.Array:
+        texts, generated = [], []
+        for listed, number, of in zip(*(column.to_pylist() for column in (messages, part, size)), strict=True):
+            text, places = template.render(listed, number * PART_TURNS, len(listed) if of is None else of)
+            texts.append(text)
+            generated.append([{"start": a, "end": b} for a, b in places])
+        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(generated, PLACES)], ["text", "generated"])
 
     grouped = rows.groupBy("conv_id", "part", "parts", "size").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("messages")
@@ -141,24 +141,27 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """
     names = [name.split()[0] for name in DIGESTS.split(", ")]
 
-    @F.pandas_udf(DIGESTS.partition(", ")[2])
-    def read(text: pd.Series, generated: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(DIGESTS.partition(", ")[2])
+    def read(text: pa.Array, generated: pa.Array) -> pa.Array:
         out = []
-        for one, places in zip(text, generated, strict=True):
+        for one, places in zip(text.to_pylist(), generated.to_pylist(), strict=True):
             digests = _Digests()
             digests.add(one, places)
-            out.append(digests.row())
-        return pd.DataFrame(out, columns=names[1:])
+            out.append(dict(zip(names[1:], digests.row(), strict=True)))
+        return pa.array(out, pa.struct([(n, pa.string() if n.endswith("sha256") else pa.int64()) for n in names[1:]]))
 
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = _Digests()
         for batch in batches:
-            for row in batch.itertuples():
-                digests.add(row.text, row.generated)
-                if row.part == row.parts - 1:
-                    yield pd.DataFrame([(None if pd.isna(row.conv_id) else int(row.conv_id), *digests.row())], columns=names)
+            for row in batch.to_pylist():
+                digests.add(row["text"], row["generated"])
+                if row["part"] == row["parts"] - 1:
+                    done = (row["conv_id"], *digests.row())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([v], pa.string() if n.endswith("sha256") else pa.int64()) for n, v in zip(names, done, strict=True)], names
+                    )
                     digests = _Digests()
 
     short = formatted.filter("parts = 1").select("conv_id", read("text", "generated").alias("d")).select("conv_id", "d.*")
     long = formatted.filter("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return short.unionByName(long.mapInPandas(follow, DIGESTS))
+    return short.unionByName(long.mapInArrow(follow, DIGESTS))
