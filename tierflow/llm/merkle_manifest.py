@@ -4,13 +4,13 @@ A leaf is the SHA-256 digest of a document's fields. The leaves of a language
 stand in order of doc_id; runs of eight are digested together, level by level,
 until one node is left, and the languages' nodes are joined to the root the same
 way. Levels are stored as rows that name their parent. To check a copy of the
-dataset, a recursive query climbs from each leaf, gathers the siblings on its
-way, and folds the copy's digest with them: it ends at the root only if the
-document is unchanged.
+dataset, a recursive query climbs from the leaves' parents and gathers the
+siblings on the way; each leaf then folds the copy's digest with them, and ends
+at the root only if the document is unchanged.
 
-High up, many leaves share few nodes. The way from such a node to the root is
-climbed once per node and sent to all tasks, so no task has to hold the rows of
-a whole language.
+Leaves share most of their way. It is climbed once for the up to eight leaves of
+a parent, and high up, where all leaves meet in few nodes, once per node; those
+ways are sent to all tasks, so no task has to hold the rows of a whole language.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ JOINING = 64
 SHARED_NODES = 4096
 NODES = "first long, group_no long, size long, position long, children string, digest string, node long, parent long, place int"
 
+STEPS = "array<struct<before: binary, after: binary>>"
+
 # ``item`` climbs from its parent to the first node from ``cut`` on, or to the top.
 CLIMB = """
 WITH RECURSIVE climb (item, parent, place, steps) AS (
@@ -148,33 +150,49 @@ def check_documents(documents: DataFrame, folder: str, fields: tuple[str, ...] =
     apart by their order of digests.
     """
     spark = documents.sparkSession
-    leaves = spark.read.parquet(f"{folder}/leaves")
-    copy = documents.select("doc_id", document_digest(fields).alias("digest"))
-    given = _numbered(copy).select("_id", "_copy", F.col("digest").alias("found"))
-    items = _numbered(leaves).join(given, ["_id", "_copy"], "left").select(
-        F.struct("doc_id", "group_no", F.col("digest").alias("leaf"), "found").alias("item"), "parent", "place"
-    )
-    nodes = read_nodes(spark, folder)
-    cut = _first_shared_level(nodes) * LEVEL
-    climbed = spark.sql(CLIMB, args={"cut": cut}, items=items, nodes=nodes.filter(F.col("node") < cut))
-    shared = nodes.filter(F.col("node") >= cut)
-    above = spark.sql(CLIMB, args={"cut": JOINING * 2 * LEVEL}, items=shared.select(F.col("node").alias("item"), "parent", "place"), nodes=shared)
-    ways = above.select(F.col("item").alias("node"), F.col("steps").alias("above")).join(shared.select("node", "children"), "node")
-    met = climbed.join(F.broadcast(ways), F.col("parent") == F.col("node"), "left")
-    entered = F.struct(
-        F.unhex(F.substring("children", F.lit(1), DIGEST * F.col("place"))).alias("before"),
-        F.unhex(F.substring("children", DIGEST * F.col("place") + DIGEST + 1, F.lit(DIGEST * RUN))).alias("after"),
-    )
-    steps = F.when(F.col("node").isNull(), F.col("steps")).otherwise(F.concat("steps", F.array(entered), "above"))
+    leaves = spark.read.parquet(f"{folder}/leaves").select("doc_id", "group_no", F.col("digest").alias("leaf"), "parent", "place")
+    found = _matched(leaves, documents.select("doc_id", document_digest(fields).alias("digest")))
+    ways = _ways(read_nodes(spark, folder))
+    met = found.join(ways, F.col("parent") == F.col("node"), "left")
+    steps = F.when(F.col("node").isNull(), F.array().cast(STEPS)).otherwise(F.concat(F.array(_siblings()), "above"))
     siblings = F.array_join(F.transform("way", lambda s: F.concat(F.lower(F.hex(s["before"])), F.lower(F.hex(s["after"])))), "")
     subroots = spark.read.parquet(f"{folder}/groups").select(F.col("group_no").alias("_group"), F.col("digest").alias("subroot"))
     root = F.lit(spark.read.parquet(f"{folder}/root").first()["root"]).cast("string")
-    return met.select("item", steps.alias("way")).join(_sent(subroots), F.col("item.group_no") == F.col("_group")).select(
-        "item.doc_id", "item.leaf", "subroot", root.alias("root"), F.sha2(siblings, 256).alias("proof_sha256"),
-        _fold(F.col("item.found"), F.col("way")).alias("folded_root"),
+    return met.select("doc_id", "leaf", "found", "group_no", steps.alias("way")).join(_sent(subroots), F.col("group_no") == F.col("_group")).select(
+        "doc_id", "leaf", "subroot", root.alias("root"), F.sha2(siblings, 256).alias("proof_sha256"), _fold(F.col("found"), F.col("way")).alias("folded_root")
     ).withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
 
+def _siblings() -> Column:
+    """The other digests of a run: those before and after the one at ``place``."""
+    before = F.substring("children", F.lit(1), DIGEST * F.col("place"))
+    after = F.substring("children", DIGEST * F.col("place") + DIGEST + 1, F.lit(DIGEST * RUN))
+    return F.struct(F.unhex(before).alias("before"), F.unhex(after).alias("after"))
+
+
+def _ways(nodes: DataFrame) -> DataFrame:
+    """``node, children`` and ``above``, the siblings from there to the root, for all nodes right above leaves."""
+    spark = nodes.sparkSession
+    cut = _first_shared_level(nodes) * LEVEL
+    shared = nodes.filter(F.col("node") >= cut)
+    above = spark.sql(CLIMB, args={"cut": JOINING * 2 * LEVEL}, items=shared.select(F.col("node").alias("item"), "parent", "place"), nodes=shared)
+    high = above.select(F.col("item").alias("_node"), F.col("steps").alias("_above")).join(shared.select(F.col("node").alias("_node"), "children"), "_node")
+    # The up to eight leaves below a node have the rest of their way in common.
+    low = nodes.filter(F.col("level").isin(1, JOINING)).select(F.struct("node", F.col("children").alias("run")).alias("item"), "parent", "place")
+    climbed = spark.sql(CLIMB, args={"cut": cut}, items=low, nodes=nodes.filter(F.col("node") < cut))
+    met = climbed.join(F.broadcast(high), F.col("parent") == F.col("_node"), "left")
+    way = F.when(F.col("_node").isNull(), F.col("steps")).otherwise(F.concat("steps", F.array(_siblings()), "_above"))
+    return met.select("item.node", F.col("item.run").alias("children"), way.alias("above"))
+
+
+def _matched(leaves: DataFrame, copy: DataFrame) -> DataFrame:
+    """``leaves`` with ``found``, the digest that the copy's document has."""
+    if leaves.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return leaves.join(copy.groupBy("doc_id").agg(F.min("digest").alias("found")), "doc_id", "left")
+    given = _numbered(copy).select("_id", "_copy", F.col("digest").alias("found"))
+    return _numbered(leaves.withColumn("digest", F.col("leaf"))).join(given, ["_id", "_copy"], "left").drop("_id", "_copy", "digest")
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """Rows with ``_id``, their doc_id or, without one, their digest, and a number among the rows of that id."""
     key = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.col("digest"))
