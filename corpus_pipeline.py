@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from tierflow.llm.decontaminate import benchmark_hits
 from tierflow.llm.mixing import cycled_weights, mix, n_words
 from tierflow.llm.near_duplicates import near_duplicates
-from tierflow.llm.row_ids import with_row_ids
+from tierflow.llm.row_ids import only_named, with_row_ids
 from tierflow.llm.sharding import assign_shards, text_bytes
 from tierflow.llm.toxicity import TOXIC_FROM, toxicity, train
 from tierflow.workspace import fresh_dir
 
 SHARDS = 8
+# So many row numbers, 8 bytes each, are sent to every executor; more are joined by shuffling.
+SMALL_ROWS = 1_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier, learned from the labels, does not call toxic."""
     of = toxicity(spark, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    scored = docs.select(F.struct("*").alias("doc"), of("text").alias("score"))
-    return scored.filter(F.col("score") < TOXIC_FROM).select("doc.*")
+    scored = only_named(docs, "text").withColumn("score", of("text"))
+    return scored.filter(F.col("score") < TOXIC_FROM).drop("score").toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,17 +35,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that share an id or have none are told apart by stored numbers.
     """
-    rows = with_row_ids(docs.select("doc_id", "text", F.struct("*").alias("doc")), "row")
+    rows = with_row_ids(only_named(docs, "doc_id", "text"), "row")
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "row")
     first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("order"))
-    return rows.join(first.select("order.row"), "row", "left_semi").select("doc.*")
+    # What goes is far less than what stays, and texts need not be shuffled to meet it while it is small.
+    gone = groups.select("row").join(first.select("order.row"), "row", "left_anti").checkpoint()
+    return rows.join(F.broadcast(gone) if gone.count() <= SMALL_ROWS else gone, "row", "left_anti").drop("row").toDF(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that repeat no window of a benchmark item."""
-    hits = benchmark_hits(docs.select("text", F.struct("*").alias("doc")), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return hits.filter("hits.n_hit = 0").select("doc.*")
+    hits = benchmark_hits(only_named(docs, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return hits.filter("hits.n_hit = 0").drop("hits").toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

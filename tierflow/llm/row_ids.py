@@ -22,3 +22,8 @@ def with_row_ids(documents: DataFrame, name: str) -> DataFrame:
     above = (documents.agg(F.max(own)).first()[0] or 0) + 1
     stored = documents.join(shared, same, "left_semi").withColumn(name, F.lit(above) + F.monotonically_increasing_id()).checkpoint()
     return documents.join(shared, same, "left_anti").withColumn(name, own).unionByName(stored)
+
+
+def only_named(documents: DataFrame, *names: str) -> DataFrame:
+    """``documents`` with all but some columns renamed, so that added columns meet none of the same name."""
+    return documents.toDF(*(c if c in names else f"c{i}" for i, c in enumerate(documents.columns)))

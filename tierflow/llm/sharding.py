@@ -42,9 +42,10 @@ def assign_shards(documents: DataFrame, group: Column, size: Column, shards: int
     """
     spark = documents.sparkSession
     key = F.sha2(F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit("")), 256)
-    # The rows travel as one value, so their columns may have any names.
+    # Columns may have any names: they get others on the way.
+    named = {f"c{i}": c for i, c in enumerate(documents.columns) if c not in ("shard", "slot")}
     order = F.xxhash64(key, *[c for c in ("doc_id",) if c in documents.columns])
-    keyed = documents.select(F.struct("*").alias("row"), key.alias("_key"), size.cast("long").alias("_size"), order.alias("_at"))
+    keyed = documents.select(*(F.col(c).alias(n) for n, c in named.items()), key.alias("_key"), size.cast("long").alias("_size"), order.alias("_at"))
     groups = keyed.groupBy("_key").agg(F.sum("_size").alias("_total")).checkpoint()
     even = (groups.agg(F.sum("_total")).collect()[0][0] or 0) / PARCELS
     parcel = F.when(F.col("_total") > even, F.col("_key")).otherwise(F.pmod(F.xxhash64("_key"), F.lit(PARCELS)).cast("string"))
@@ -61,8 +62,7 @@ def assign_shards(documents: DataFrame, group: Column, size: Column, shards: int
         .withColumn("shard", F.coalesce("_own_shard", "_packed_shard"))
         .drop("_own", "_own_shard", "_packed_shard", "_parcel", "_size")
     )
-    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c not in ("shard", "slot")]
-    return _number(dealt).select(*kept, "shard", "slot")
+    return _number(dealt).select(*(F.col(n).alias(c) for n, c in named.items()), "shard", "slot")
 
 
 def _number(dealt: DataFrame) -> DataFrame:
