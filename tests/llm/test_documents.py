@@ -91,6 +91,14 @@ def test_large_clusters_are_compared_in_blocks(spark, documents, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(documents, 3, 80).collect()} == whole
 
 
+def test_few_unwanted_texts_reach_the_shuffle(spark):
+    docs = spark.range(-5000, 45_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    wanted = docs.filter("doc_id % 10 = 0").select("doc_id")
+    kept = {r.doc_id: r.text for r in near_duplicates._likely_among(docs, wanted).collect()}
+    assert all(kept[i] == str(i) for i in range(-5000, 45_000, 10)) and len(kept) < 5000 + 45_000 / 10
+    assert near_duplicates._likely_among(docs, wanted.limit(0)).count() == 0
+
+
 def test_many_short_texts_are_spread_over_tasks(spark):
     members = spark.range(10_000).select(F.lit(1).alias("cluster"), F.col("id").alias("class"), F.lit(400).alias("bytes"))
     cells = near_duplicates._cells(members).groupBy("i", "j").count().collect()
