@@ -15,7 +15,7 @@ from tierflow.functions.records import RESULT_COLUMNS
 from tierflow.operators.clean import clean_text_columns, spread
 from tierflow.plans.medallion import RESULTS
 from tierflow.plans.topics import TOPIC
-from tierflow.sources.buckets import append_buckets, read_buckets
+from tierflow.sources.buckets import BUCKETS, append_buckets, read_buckets
 from tierflow.sources.tables import read_table
 from tierflow.sources.topic import decode_topic
 from tierflow.workspace import fresh_dir
@@ -33,7 +33,8 @@ def deliver(spark: SparkSession, silver: str, delivery: DataFrame) -> dict[str,
     """
     columns = delivery.columns
     digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-    rows = clean_text_columns(spread(delivery)).withColumn(DIGEST, digest).dropDuplicates([DIGEST])
+    # Dealt to the table's buckets at once, rows are compared and written where they are.
+    rows = clean_text_columns(spread(delivery)).withColumn(DIGEST, digest).repartition(BUCKETS, DIGEST).dropDuplicates([DIGEST])
     schema = ", ".join(f"`{c}` {t}" for c, t in [*delivery.dtypes, (DIGEST, "binary"), ("delivery", "int")])
     held = read_buckets(spark, silver, DIGEST, schema)
     number = (held.agg(F.max("delivery")).first()[0] or 0) + 1

@@ -23,7 +23,7 @@ def read_buckets(spark: SparkSession, path: str, key: str, schema: str | None =
     name = table_name(path)
     if not spark.catalog.tableExists(name):
         columns = schema or ", ".join(f"`{c}` {t}" for c, t in spark.read.parquet(path).dtypes)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (compression 'zstd') CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'")
     return spark.table(name)
 
 
