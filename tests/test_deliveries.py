@@ -10,7 +10,7 @@ from tierflow.functions.records import RESULT_COLUMNS
 from tierflow.operators.clean import clean_text_columns, dedup
 from tierflow.plans.deliveries import deliver, delivered_rows, silver_delivery_append
 from tierflow.sources.buckets import append_buckets, read_buckets
-from tierflow.sources.tables import read_table
+from tierflow.sources.tables import read_table, write_table
 from tierflow.sources.topic import decode_topic
 from tierflow.workspace import fresh_dir
 
@@ -51,3 +51,11 @@ def test_stored_buckets_join_without_a_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    write_table(spark.range(10), str(tmp_path), "numbers")
+    deliver(spark, f"{tmp_path}/silver", spark.range(10).selectExpr("id", "'a' AS name"))
+    for folder in ("numbers.parquet", "silver"):
+        files = list((tmp_path / folder).glob("*.parquet"))
+        assert files and all(".zstd." in f.name for f in files)
