@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -63,6 +64,16 @@ def test_words_are_those_of_the_pattern():
         assert len(set(by_word.values())) == len(by_word)
 
 
+def test_reading_large_columns_takes_little_memory():
+    texts = pa.array([" ".join(f"w{n * k % 9973}" for k in range(300)) for n in range(3000)])
+    tracemalloc.start()
+    try:
+        toxicity.score(texts, np.ones((1 << toxicity.SPACE_BITS) + 1))
+        assert tracemalloc.get_traced_memory()[1] < 80_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (2, 60)])
 def test_near_duplicates_equal_brute_force(spark, documents, nothing, width, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates.near_duplicates(documents, width, percent).collect()}
