@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tierflow.operators import models
 from tierflow.operators.enrich import kept_athletes
 from tierflow.operators.models import cross_scored, model_quality, ranking_quality
 from tierflow.plans import reports
@@ -32,6 +33,15 @@ def test_medal_model_scores_every_entry(spark, request, scale):
     assert sorted(r[0] for r in good.collect()) == sorted(r[0] for r in entries.collect())
 
 
+def test_more_entries_make_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(models, "PART_ENTRIES", 500)
+    # made-up results, most of them of one athlete
+    bio = spark.range(10).selectExpr("id as athlete_id", "'Male' as sex", "'180' as height", "'70' as weight")
+    results = spark.range(10_000).selectExpr("id as result_id", "greatest(id - 9990, 0) as athlete_id", "'a' as sport", "'Gold' as medal")
+    sizes = models.medal_model_inputs(results, bio).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 10_000 and max(r["count"] for r in sizes) < 2 * 500
+
+
 def test_taller_medalists_show_in_quality(spark):
     # made-up athletes: the taller half wins, one in ten has no measures
     bio = spark.range(2000).select(
