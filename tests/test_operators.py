@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tierflow.operators import stats
 from tierflow.operators.topn import top_n_with_ties
 from tierflow.plans import reports, topics
 from tierflow.sources.tables import read_table
@@ -211,3 +212,13 @@ def test_components_same_with_full_team_key(spark, sf001):
     t = results.filter(F.col("isTeamSport") & F.col("athlete_id").isNotNull())
     full_links = t.select("athlete_id", F.struct("edition_id", "event", "country_noc").alias("team")).distinct()
     assert {tuple(r) for r in team_clusters(full_links).collect()} == hashed
+
+
+def test_participation_counts_each_column_apart(spark):
+    rows = [("a", "x", 1, 7, "X", 1), ("a", "x", 1, 7, "X", 1), ("a", "x", 2, None, None, 1), ("a", None, 3, None, "Y", 2)]
+    results = spark.createDataFrame(rows, "sport string, event string, result_id long, athlete_id long, country_noc string, edition_id long")
+    counts = stats.event_participation(results)
+    assert sorted(map(tuple, counts.collect()), key=str) == [("a", "x", 2, 1, 1, 1), ("a", None, 1, 0, 1, 1)]
+    # A row repeated for every column would bring all their values into one task.
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert stats.edition_participation(results.filter("sport is null")).isEmpty()

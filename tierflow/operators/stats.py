@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,23 +139,31 @@ def career_span(results: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def distinct_counts(rows: DataFrame, keys: list[str], counted: dict[str, str]) -> DataFrame:
+    """Per group the number of distinct values of each column in ``counted`` (column to result name), null not counted.
+
+    Columns are counted apart from each other, so that no task holds the values of all of them.
+    """
+    parts = [
+        rows.select(*keys, F.col(column).alias("value")).distinct().groupBy(*keys).agg(
+            *[F.count("value" if c == column else F.lit(None)).alias(n) for c, n in counted.items()]
+        )
+        for column in counted
+    ]
+    return reduce(DataFrame.union, parts).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in counted.values()])
+
+
 def event_participation(results: DataFrame) -> DataFrame:
     """Entries, distinct athletes, countries and editions per (sport, event)."""
-    return results.groupBy("sport", "event").agg(
-        F.countDistinct("result_id").alias("entries"),
-        F.countDistinct("athlete_id").alias("athletes"),
-        F.countDistinct("country_noc").alias("countries"),
-        F.countDistinct("edition_id").alias("editions"),
+    return distinct_counts(
+        results, ["sport", "event"],
+        {"result_id": "entries", "athlete_id": "athletes", "country_noc": "countries", "edition_id": "editions"},
     )
 
 
 def edition_participation(results: DataFrame) -> DataFrame:
     """Distinct athletes, countries and entries per edition."""
-    return results.groupBy("edition_id").agg(
-        F.countDistinct("athlete_id").alias("athletes"),
-        F.countDistinct("country_noc").alias("countries"),
-        F.countDistinct("result_id").alias("entries"),
-    )
+    return distinct_counts(results, ["edition_id"], {"athlete_id": "athletes", "country_noc": "countries", "result_id": "entries"})
 
 
 def approx_athletes_by_country(results: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
