@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tierflow.functions.records import RESULT_COLUMNS
 from tierflow.operators.clean import clean_text_columns, dedup
 from tierflow.operators.enrich import GROUP_KEYS, kept_athletes, paired_averages
 from tierflow.operators.group_sums import averages_of, group_sums, merge_sums
+from tierflow.operators.key_filter import split_by_keys
 from tierflow.plans.medallion import BIO, GOLD, RESULTS, StageMetrics, bronze_to_silver_table
 from tierflow.plans.streams import enrich_to_end
 from tierflow.plans.topics import TOPIC, latest_topic_records, publish
@@ -60,16 +62,20 @@ def refresh_lake(spark: SparkSession, lake: str, lines: DataFrame, topic: DataFr
     folder = new_folder(lake)
     landed = dedup(clean_text_columns(landing_bio(lines))).select(*old_bio.columns).checkpoint()
     arrived = dedup(clean_text_columns(latest_topic_records(topic)).select(*RESULT_COLUMNS)).checkpoint()
-    ids, result_ids = landed.select("athlete_id").distinct(), arrived.select("result_id")
+    ids = landed.select("athlete_id").distinct()
     # Both sides hold distinct rows, and no id is on both.
-    write_table(old_bio.join(ids, "athlete_id", "left_anti").select(*old_bio.columns).unionByName(landed), folder, BIO)
-    stay = old_results.join(result_ids, "result_id", "left_anti").select(*RESULT_COLUMNS)
+    perhaps, others = split_by_keys(old_bio, F.col("athlete_id"), ids)
+    write_table(reduce(DataFrame.unionByName, [others, perhaps.join(ids, "athlete_id", "left_anti"), landed]), folder, BIO)
+    # Few arrivals replace a stored result, so most results can stay where they are.
+    result_ids = arrived.select("result_id").join(old_results.select("result_id"), "result_id", "left_semi").checkpoint()
+    perhaps, others = split_by_keys(old_results.select(*RESULT_COLUMNS), F.col("result_id"), result_ids)
+    stay = others.unionByName(perhaps.join(result_ids, "result_id", "left_anti"))
     write_table(stay.unionByName(arrived), folder, RESULTS)
 
     before, after = kept_athletes(old_bio), kept_athletes(read_table(spark, folder, BIO))
-    replaced = old_results.join(result_ids, "result_id", "left_semi")
+    replaced = perhaps.join(result_ids, "result_id", "left_semi")
     # Results that stay count anew only for athletes whose records changed.
-    same = stay.join(ids, "athlete_id", "left_semi")
+    same = split_by_keys(stay, F.col("athlete_id"), ids)[0].join(ids, "athlete_id", "left_semi")
     sums = merge_sums(
         old_sums,
         added=[group_sums(arrived, after), group_sums(same, kept_athletes(landed))],
